@@ -396,3 +396,154 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
+
+
+# Reference SQL (DuckDB dialect) over ``listen_events``.
+_UID = "TRY_CAST(NULLIF(regexp_replace(userId, '^\\s+|\\s+$', '', 'g'), '') AS INTEGER)"
+_ONCE = "(SELECT DISTINCT * EXCLUDE (source_file) FROM listen_events)"
+_DATE = "CAST(make_timestamp(ts * 1000) AS DATE)"
+_MS = "make_timestamp({} * 1000)"
+_USERS = f"(SELECT *, {_UID} AS user_id, {_DATE} AS date FROM listen_events WHERE {_UID} IS NOT NULL)"
+_USERS_ONCE = f"(SELECT *, {_UID} AS user_id, {_DATE} AS date FROM {_ONCE} WHERE {_UID} IS NOT NULL)"
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT date, count(DISTINCT user_id) AS active_users,
+  count(DISTINCT CASE WHEN page = 'NextSong' THEN user_id END) AS listeners
+FROM {_USERS} GROUP BY date"""
+
+MONTHLY_ACTIVE_USERS_SQL = f"""
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+  count(DISTINCT user_id) AS active_users, count(DISTINCT CASE WHEN level = 'paid' THEN user_id END) AS paid_users
+FROM {_USERS} GROUP BY 1, 2"""
+
+LEVEL_SHARE_DAILY_SQL = f"""
+SELECT date, free_plays, paid_plays,
+  CASE WHEN free_plays + paid_plays > 0 THEN paid_plays / (free_plays + paid_plays) END AS paid_share
+FROM (SELECT {_DATE} AS date, count(*) FILTER (WHERE level = 'free') AS free_plays,
+        count(*) FILTER (WHERE level = 'paid') AS paid_plays
+      FROM {_ONCE} WHERE page = 'NextSong' GROUP BY 1)"""
+
+LISTENING_TIME_DAILY_SQL = f"""
+SELECT user_id, date, count(*) AS plays, coalesce(sum(length), 0.0) AS listen_seconds
+FROM {_USERS_ONCE} WHERE page = 'NextSong' GROUP BY 1, 2"""
+
+ERROR_RATE_DAILY_SQL = f"""
+SELECT {_DATE} AS date, count(*) AS events, count(*) FILTER (WHERE status = 404) AS errors,
+  count(*) FILTER (WHERE status = 307) AS redirects, count(*) FILTER (WHERE status = 404) / count(*) AS error_rate
+FROM listen_events GROUP BY 1"""
+
+PAGE_COUNTS_DAILY_SQL = f"""
+SELECT {_DATE} AS date, page, count(*) AS events, count(DISTINCT NULLIF(userId, '')) AS users
+FROM {_ONCE} GROUP BY 1, 2"""
+
+AD_LOAD_FREE_USERS_SQL = f"""
+SELECT date, adverts, free_plays,
+  CASE WHEN free_plays > 0 THEN 100.0 * adverts / free_plays END AS ads_per_100_plays
+FROM (SELECT {_DATE} AS date, count(*) FILTER (WHERE page = 'Roll Advert') AS adverts,
+        count(*) FILTER (WHERE page = 'NextSong') AS free_plays
+      FROM {_ONCE} WHERE level = 'free' GROUP BY 1)
+WHERE adverts > 0 OR free_plays > 0"""
+
+SESSION_SUMMARY_SQL = f"""
+SELECT sessionId AS session_id, userId AS user_id, {_MS.format('min(ts)')} AS start_time,
+  {_MS.format('max(ts)')} AS end_time, count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+  coalesce(sum(length) FILTER (WHERE page = 'NextSong'), 0.0) AS listen_seconds,
+  (max(ts) - min(ts)) / 1000.0 AS duration_seconds
+FROM {_ONCE} GROUP BY 1, 2"""
+
+INACTIVITY_SESSIONS_SQL = f"""
+WITH e AS (SELECT user_id, ts, page, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS gap
+           FROM {_USERS_ONCE}),
+s AS (SELECT *, sum(CASE WHEN gap IS NULL OR gap > 1800000 THEN 1 ELSE 0 END)
+        OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM e)
+SELECT user_id, {_MS.format('min(ts)')} AS session_start, {_MS.format('max(ts)')} AS session_end,
+  count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays
+FROM s GROUP BY user_id, sid"""
+
+SESSION_LENGTH_PERCENTILES_SQL = f"""
+WITH d AS (SELECT (max(ts) - min(ts)) / 1000.0 AS v FROM {_ONCE} GROUP BY sessionId, userId
+           HAVING count(*) FILTER (WHERE page = 'NextSong') >= 1),
+r AS (SELECT v, row_number() OVER (ORDER BY v) AS k, count(*) OVER () AS n FROM d)
+SELECT count(*) AS sessions,
+  max(v) FILTER (WHERE k = greatest(1, ceil(0.50 * n))) AS p50,
+  max(v) FILTER (WHERE k = greatest(1, ceil(0.90 * n))) AS p90,
+  max(v) FILTER (WHERE k = greatest(1, ceil(0.99 * n))) AS p99
+FROM r"""
+
+ACTIVE_DAY_STREAKS_SQL = f"""
+WITH d AS (SELECT DISTINCT user_id, date FROM {_USERS}),
+g AS (SELECT user_id, date, date - CAST(row_number() OVER (PARTITION BY user_id ORDER BY date) AS INTEGER) AS grp
+      FROM d),
+runs AS (SELECT user_id, count(*) AS len, min(date) AS first FROM g GROUP BY user_id, grp)
+SELECT user_id, CAST(max(len) AS INTEGER) AS longest_streak, arg_min(first, (-len, first)) AS streak_start,
+  CAST(sum(len) AS INTEGER) AS active_days
+FROM runs GROUP BY user_id"""
+
+ROLLING_7DAY_ACTIVE_USERS_SQL = f"""
+WITH d AS (SELECT DISTINCT user_id, date FROM {_USERS})
+SELECT a.date, count(DISTINCT d.user_id) AS active_users_7d
+FROM (SELECT DISTINCT date FROM d) a JOIN d ON d.date BETWEEN a.date - 6 AND a.date
+GROUP BY a.date"""
+
+WEEKLY_RETENTION_COHORTS_SQL = f"""
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', date) AS DATE) AS week FROM {_USERS}),
+c AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY 1),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT c.cohort_week, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS week_offset,
+  count(*) AS active_users, any_value(s.cohort_size) AS cohort_size
+FROM w JOIN c USING (user_id) JOIN sizes s ON s.cohort_week = c.cohort_week GROUP BY 1, 2"""
+
+NEW_VS_RETURNING_DAILY_SQL = f"""
+WITH d AS (SELECT DISTINCT user_id, date FROM {_USERS}),
+f AS (SELECT user_id, min(date) AS first_date FROM d GROUP BY 1)
+SELECT date, count(*) FILTER (WHERE date = first_date) AS new_users,
+  count(*) FILTER (WHERE date > first_date) AS returning_users
+FROM d JOIN f USING (user_id) GROUP BY date"""
+
+UPGRADE_CONVERSIONS_SQL = f"""
+SELECT DISTINCT user_id, {_MS.format('ts')} AS upgraded_at FROM (
+  SELECT user_id, ts, level, lag(level) OVER (PARTITION BY user_id ORDER BY ts, level) AS prev
+  FROM {_USERS_ONCE}) WHERE level = 'paid' AND prev = 'free'"""
+
+USERS_LEVEL_HISTORY_SQL = f"""
+WITH e AS (SELECT user_id, ts, level, lag(level) OVER (PARTITION BY user_id ORDER BY ts, level) AS prev
+           FROM {_USERS_ONCE}),
+s AS (SELECT user_id, ts, level FROM e WHERE prev IS NULL OR prev IS DISTINCT FROM level)
+SELECT user_id, level, {_MS.format('ts')} AS valid_from,
+  {_MS.format('lead(ts) OVER (PARTITION BY user_id ORDER BY ts, level)')} AS valid_to,
+  lead(ts) OVER (PARTITION BY user_id ORDER BY ts, level) IS NULL AS is_current
+FROM s"""
+
+CHURNED_USERS_SQL = f"""
+WITH u AS {_USERS},
+c AS (SELECT user_id, min(ts) AS churn_ts FROM u WHERE page = 'Cancellation Confirmation' GROUP BY 1)
+SELECT c.user_id, {_MS.format('c.churn_ts')} AS churned_at,
+  (SELECT max(level) FROM u WHERE u.user_id = c.user_id AND u.page = 'Cancellation Confirmation'
+     AND u.ts = c.churn_ts) AS level_at_churn,
+  CAST((SELECT count(DISTINCT date) FROM u WHERE u.user_id = c.user_id AND u.ts <= c.churn_ts) AS INTEGER)
+    AS days_active
+FROM c"""
+
+UPSERT_USERS_LATEST_SQL = f"""
+SELECT user_id, m.firstName AS first_name, m.lastName AS last_name, m.gender AS gender, m.level AS level,
+  {_MS.format('m.ts')} AS last_seen
+FROM (SELECT user_id, max(struct_pack(ts := ts, level := level, firstName := firstName, lastName := lastName,
+        gender := gender)) AS m FROM {_USERS} GROUP BY 1)"""
+
+TIME_TO_FIRST_PLAY_SQL = f"""
+WITH u AS {_USERS},
+r AS (SELECT user_id, min(registration) AS reg FROM u GROUP BY 1 HAVING min(registration) IS NOT NULL),
+p AS (SELECT user_id, min(ts) AS first FROM u WHERE page = 'NextSong' GROUP BY 1)
+SELECT user_id, {_MS.format('CAST(reg AS BIGINT)')} AS registered_at, {_MS.format('first')} AS first_play_at,
+  (first - reg) / 3600000.0 AS hours_to_first_play
+FROM r JOIN p USING (user_id)"""
+
+UPGRADE_FUNNEL_SQL = f"""
+WITH u AS {_USERS},
+v AS (SELECT user_id, min(ts) AS t1 FROM u WHERE page = 'Upgrade' GROUP BY 1),
+s AS (SELECT u.user_id, min(u.ts) AS t2 FROM u JOIN v USING (user_id) WHERE u.page = 'Submit Upgrade'
+      AND u.ts >= v.t1 GROUP BY 1),
+p AS (SELECT DISTINCT u.user_id FROM u JOIN s USING (user_id) WHERE u.level = 'paid' AND u.ts > s.t2)
+SELECT 1 AS step, 'viewed' AS step_name, (SELECT count(*) FROM v) AS users
+UNION ALL SELECT 2, 'submitted', (SELECT count(*) FROM s)
+UNION ALL SELECT 3, 'paid', (SELECT count(*) FROM p)"""

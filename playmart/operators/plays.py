@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions import text, timeparts
+from playmart.operators.star import STAR_CTES_SQL
 
 
 def _count() -> F.Column:
@@ -171,3 +172,112 @@ def heavy_hitter_songs(fact: DataFrame, share: float = 0.01) -> DataFrame:
     total = rows.count()
     return counts.where(F.col("_n") >= F.lit(share * total)).select(
         "song_id", F.col("_n").cast("double").alias("plays_estimate"))
+
+
+# Reference SQL (DuckDB dialect) over ``listen_events`` and ``song_catalog``;
+# ``fact_rows`` is the distinct play-fact CTE of the star build.
+_CTES = STAR_CTES_SQL
+
+TOP_SONGS_SQL = _CTES + """
+SELECT CAST(row_number() OVER (ORDER BY play_count DESC, song_id) AS INTEGER) AS rank, song_id, play_count
+FROM (SELECT song_id, count(*) AS play_count FROM fact_rows WHERE song_id IS NOT NULL GROUP BY song_id)
+ORDER BY play_count DESC, song_id LIMIT 10"""
+
+TOP_ARTISTS_SQL = _CTES + """
+SELECT CAST(row_number() OVER (ORDER BY play_count DESC, artist_id) AS INTEGER) AS rank, artist_id, play_count,
+  listeners
+FROM (SELECT artist_id, count(*) AS play_count, count(DISTINCT user_id) AS listeners FROM fact_rows
+      WHERE artist_id IS NOT NULL GROUP BY artist_id)
+ORDER BY play_count DESC, artist_id LIMIT 10"""
+
+PLAYS_BY_HOUR_SQL = _CTES + """
+SELECT CAST(hour(start_time) AS INTEGER) AS hour, count(*) AS play_count FROM fact_rows GROUP BY 1"""
+
+PLAYS_BY_WEEKDAY_SQL = _CTES + """
+SELECT CAST(dayofweek(start_time) AS INTEGER) AS weekday, count(*) AS play_count,
+  count(DISTINCT user_id) AS listeners
+FROM fact_rows GROUP BY 1"""
+
+ARTIST_TOP_SONG_SQL = _CTES + """
+SELECT artist_id, arg_min(song_id, (-play_count, song_id)) AS song_id, max(play_count) AS play_count
+FROM (SELECT artist_id, song_id, count(*) AS play_count FROM fact_rows
+      WHERE artist_id IS NOT NULL AND song_id IS NOT NULL GROUP BY 1, 2)
+GROUP BY artist_id"""
+
+USER_TOP_SONG_SQL = _CTES + """
+SELECT user_id, arg_min(song_id, (-play_count, song_id)) AS song_id, max(play_count) AS play_count
+FROM (SELECT user_id, song_id, count(*) AS play_count FROM fact_rows
+      WHERE user_id IS NOT NULL AND song_id IS NOT NULL GROUP BY 1, 2)
+GROUP BY user_id"""
+
+PLAYS_BY_DECADE_SQL = _CTES + """
+SELECT CAST(CASE WHEN y.year IS NULL OR y.year = 0 THEN NULL ELSE y.year - y.year % 10 END AS INTEGER)
+  AS decade, count(*) AS play_count
+FROM fact_rows f LEFT JOIN (SELECT song_id, max(year) AS year FROM song_catalog
+  WHERE song_id IS NOT NULL GROUP BY 1) y ON f.song_id = y.song_id
+GROUP BY 1"""
+
+_STATE_SQL = ("CASE WHEN strpos(location, ', ') > 0 THEN "
+              "regexp_replace(string_split(location, ', ')[-1], '^\\s+|\\s+$', '', 'g') END")
+
+PLAYS_BY_STATE_SQL = _CTES + f"""
+SELECT {_STATE_SQL} AS state, count(*) AS play_count, count(DISTINCT user_id) AS listeners
+FROM fact_rows GROUP BY 1"""
+
+PLAYS_BY_PLATFORM_SQL = _CTES + """
+SELECT CASE WHEN user_agent IS NULL THEN NULL
+  WHEN user_agent LIKE '%iPhone%' OR user_agent LIKE '%iPad%' THEN 'iOS'
+  WHEN user_agent LIKE '%Android%' THEN 'Android'
+  WHEN user_agent LIKE '%Windows NT%' THEN 'Windows'
+  WHEN user_agent LIKE '%Macintosh%' THEN 'Mac'
+  WHEN user_agent LIKE '%Linux%' THEN 'Linux'
+  ELSE 'Other' END AS platform, count(*) AS play_count
+FROM fact_rows GROUP BY 1"""
+
+LEVEL_HOUR_ROLLUP_SQL = _CTES + """
+SELECT level, CAST(hour(start_time) AS INTEGER) AS hour,
+  CAST(grouping(level, hour(start_time)) AS INTEGER) AS grouping_id, count(*) AS play_count
+FROM fact_rows GROUP BY GROUPING SETS ((level, hour(start_time)), (level), (hour(start_time)), ())"""
+
+CATALOG_COVERAGE_SQL = _CTES + """
+SELECT count(*) AS catalog_songs, count(p.song_id) AS played_songs,
+  CASE WHEN count(*) > 0 THEN count(p.song_id) / count(*) END AS coverage
+FROM (SELECT DISTINCT song_id FROM song_catalog WHERE song_id IS NOT NULL) c
+LEFT JOIN (SELECT DISTINCT song_id FROM fact_rows) p ON c.song_id = p.song_id"""
+
+UNPLAYED_SONGS_SQL = _CTES + """
+SELECT DISTINCT song_id FROM song_catalog WHERE song_id IS NOT NULL
+  AND song_id NOT IN (SELECT song_id FROM fact_rows WHERE song_id IS NOT NULL)"""
+
+PLAYS_BY_GENDER_LEVEL_SQL = _CTES + """,
+genders AS (SELECT userId AS user_id, CASE WHEN count(DISTINCT gender) = 1 THEN min(gender) END AS gender
+  FROM typed_events WHERE userId IS NOT NULL AND gender IS NOT NULL GROUP BY 1)
+SELECT g.gender, f.level, count(*) AS plays, count(DISTINCT f.user_id) AS listeners
+FROM fact_rows f LEFT JOIN genders g ON f.user_id = g.user_id GROUP BY 1, 2"""
+
+ARTIST_REACH_BY_STATE_SQL = _CTES + f""",
+counts AS (SELECT artist_id, {_STATE_SQL} AS state, count(*) AS n FROM fact_rows
+  WHERE artist_id IS NOT NULL GROUP BY 1, 2 HAVING state IS NOT NULL)
+SELECT artist_id, count(*) AS states, arg_min(state, (-n, state)) AS top_state, max(n) AS top_state_plays
+FROM counts GROUP BY artist_id"""
+
+TOP_SONGS_NAMED_SQL = _CTES + """,
+top AS (SELECT song_id, count(*) AS play_count FROM fact_rows WHERE song_id IS NOT NULL GROUP BY 1
+  ORDER BY play_count DESC, song_id LIMIT 10),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY play_count DESC, song_id) AS INTEGER) AS rank, * FROM top),
+titles AS (SELECT song_id, min(title) AS title FROM typed_catalog WHERE song_id IS NOT NULL GROUP BY 1),
+song_artist AS (SELECT song_id, min(artist_id) AS artist_id FROM fact_rows WHERE artist_id IS NOT NULL GROUP BY 1),
+names AS (SELECT artist_id, min(artist_name) AS artist_name FROM typed_catalog WHERE artist_id IS NOT NULL
+  GROUP BY 1)
+SELECT r.rank, r.song_id, r.play_count, t.title, a.artist_id, n.artist_name
+FROM ranked r LEFT JOIN titles t ON r.song_id = t.song_id LEFT JOIN song_artist a ON r.song_id = a.song_id
+LEFT JOIN names n ON a.artist_id = n.artist_id"""
+
+APPROX_DISTINCT_LISTENERS_SQL = _CTES + """
+SELECT song_id, CAST(count(DISTINCT user_id) AS DOUBLE) AS listeners_estimate, count(*) AS plays
+FROM fact_rows WHERE song_id IS NOT NULL AND user_id IS NOT NULL GROUP BY 1"""
+
+HEAVY_HITTER_SONGS_SQL = _CTES + """
+SELECT song_id, CAST(n AS DOUBLE) AS plays_estimate FROM (
+  SELECT song_id, count(*) AS n, sum(count(*)) OVER () AS total FROM fact_rows
+  WHERE song_id IS NOT NULL GROUP BY 1) WHERE n >= 0.01 * total"""

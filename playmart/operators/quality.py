@@ -167,3 +167,74 @@ def length_mismatch_plays(events: DataFrame, catalog: DataFrame, tolerance: floa
         F.count(F.when(F.col("duration").isNull() | (diff > tolerance), 1)).alias("mismatched"),
         F.max(diff).alias("max_diff"))
 
+
+
+# Reference SQL (DuckDB dialect) over ``listen_events`` and ``song_catalog``.
+_UID = "TRY_CAST(NULLIF(regexp_replace(userId, '^\\s+|\\s+$', '', 'g'), '') AS INTEGER)"
+_DATE = "CAST(make_timestamp(ts * 1000) AS DATE)"
+_KEYS = "(SELECT DISTINCT artist_name, title FROM song_catalog WHERE artist_name IS NOT NULL AND title IS NOT NULL)"
+
+UNMATCHED_PLAYS_SQL = f"""
+SELECT artist, song, count(*) AS plays, count(DISTINCT {_UID}) AS users
+FROM listen_events e WHERE page = 'NextSong'
+  AND NOT EXISTS (SELECT 1 FROM {_KEYS} k WHERE k.artist_name = e.artist AND k.title = e.song)
+GROUP BY 1, 2"""
+
+MATCH_RATE_DAILY_SQL = f"""
+SELECT date, count(*) AS plays, count(*) FILTER (WHERE m) AS matched_plays,
+  count(*) FILTER (WHERE m) / count(*) AS match_rate
+FROM (SELECT {_DATE} AS date, EXISTS (SELECT 1 FROM {_KEYS} k WHERE k.artist_name = e.artist
+        AND k.title = e.song) AS m FROM listen_events e WHERE page = 'NextSong')
+GROUP BY 1"""
+
+CATALOG_CONFLICTS_SQL = """
+SELECT song_id, count(*) AS versions, min(duration) AS min_duration, max(duration) AS max_duration
+FROM (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog WHERE song_id IS NOT NULL)
+GROUP BY 1 HAVING count(*) > 1"""
+
+ARTIST_VARIANTS_SQL = """
+SELECT v.artist_id, v.variants, v.names, s.songs FROM
+ (SELECT artist_id, count(*) AS variants, count(DISTINCT artist_name) AS names FROM
+   (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM song_catalog
+    WHERE artist_id IS NOT NULL) GROUP BY 1 HAVING count(*) > 1) v
+ JOIN (SELECT artist_id, count(DISTINCT song_id) AS songs FROM song_catalog GROUP BY 1) s USING (artist_id)"""
+
+LATE_EVENTS_REPORT_SQL = f"""
+SELECT CAST(CAST(regexp_extract(source_file, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS DATE) - {_DATE} AS INTEGER)
+  AS lag_days, count(*) AS rows, count(DISTINCT NULLIF(userId, '')) AS users
+FROM listen_events GROUP BY 1"""
+
+DUPLICATE_EVENTS_REPORT_SQL = f"""
+SELECT a.date, a.rows, b.distinct_rows, a.rows - b.distinct_rows AS duplicate_rows
+FROM (SELECT {_DATE} AS date, count(*) AS rows FROM listen_events GROUP BY 1) a
+JOIN (SELECT {_DATE} AS date, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM listen_events) GROUP BY 1) b
+USING (date)"""
+
+DEDUP_EVENTS_SQL = """
+SELECT * EXCLUDE (source_file), min(source_file) AS source_file FROM listen_events
+GROUP BY ALL"""
+
+USER_PROFILE_CONFLICTS_SQL = f"""
+WITH u AS (SELECT *, {_UID} AS user_id FROM listen_events WHERE {_UID} IS NOT NULL)
+SELECT p.user_id, p.profiles, l.locations FROM
+ (SELECT user_id, count(*) AS profiles FROM (SELECT DISTINCT user_id, firstName, lastName, gender, registration
+   FROM u) GROUP BY 1 HAVING count(*) > 1) p
+ JOIN (SELECT user_id, count(DISTINCT location) AS locations FROM u GROUP BY 1) l USING (user_id)"""
+
+HOT_KEY_REPORT_SQL = """
+WITH k AS (
+  SELECT 'user' AS kind, userId AS key, count(*) AS rows, sum(count(*)) OVER () AS total FROM listen_events
+  GROUP BY userId
+  UNION ALL
+  SELECT 'song', concat_ws(' - ', coalesce(artist, ''), coalesce(song, '')), count(*), sum(count(*)) OVER ()
+  FROM listen_events WHERE page = 'NextSong' GROUP BY 2)
+SELECT kind, CAST(rank AS INTEGER) AS rank, key, rows, share FROM (
+  SELECT kind, row_number() OVER (PARTITION BY kind ORDER BY rows DESC, key) AS rank, key, rows,
+    rows / total AS share FROM k) WHERE rank <= 10"""
+
+LENGTH_MISMATCH_PLAYS_SQL = """
+SELECT c.song_id, count(*) AS pairs,
+  count(*) FILTER (WHERE c.duration IS NULL OR abs(e.length - c.duration) > 1.0) AS mismatched,
+  max(abs(e.length - c.duration)) AS max_diff
+FROM listen_events e JOIN song_catalog c ON e.artist = c.artist_name AND e.song = c.title
+WHERE e.page = 'NextSong' AND e.length IS NOT NULL GROUP BY 1"""

@@ -70,3 +70,15 @@ def typed_songs(catalog: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(name).cast(SONGS_STAGING.type_of(name)).alias(name))
     return catalog.select(*cols)
+
+
+# Reference SQL (DuckDB dialect) over the decoded inputs.
+STAGE_EVENTS_SQL = r"""
+SELECT * EXCLUDE (source_file, userId, registration),
+  CAST(registration AS BIGINT) AS registration,
+  TRY_CAST(NULLIF(regexp_replace(userId, '^\s+|\s+$', '', 'g'), '') AS INTEGER) AS userId
+FROM listen_events"""
+
+STAGE_SONGS_SQL = r"""
+SELECT * REPLACE (CAST(trunc(CAST(duration AS DECIMAL(38,18))) AS DECIMAL(18,0)) AS duration)
+FROM song_catalog"""

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from playmart import schemas as S
 from playmart.operators import staging, star
+from playmart.session import reliable_checkpoint
 from playmart.sources import json_load
 
 STEP_LOG = "load_steps"
@@ -40,14 +41,32 @@ STEP_LOG = "load_steps"
 REFRESH_STEPS = ("reset", "stage_events", "stage_songs", "songplays", "users", "songs", "artists", "time")
 
 
+class LoadReport:
+    """The outcome of one raw load: its load time and the parsed records."""
+
+    def __init__(self, load_time: dt.datetime, parsed: DataFrame, keys: list[str], columns):
+        self.load_time = load_time
+        self.parsed = parsed
+        self.keys = keys
+        self.columns = columns
+
+    def good(self) -> DataFrame:
+        """Records loaded: key columns plus the typed staging columns."""
+        return json_load.good_records(self.parsed, self.columns, self.keys)
+
+    def errors(self) -> DataFrame:
+        return json_load.record_errors(self.parsed, self.keys)
+
+
 class LoadError(RuntimeError):
     """A strict load found values that cannot be loaded; see ``load_errors``."""
 
-    def __init__(self, table: str, load_time: dt.datetime, count: int):
+    def __init__(self, table: str, load_time: dt.datetime, count: int, report: LoadReport | None = None):
         super().__init__(f"{count} load errors for {table} at {load_time.isoformat()}; see load_errors")
         self.table = table
         self.load_time = load_time
         self.count = count
+        self.report = report
 
 
 def _now() -> dt.datetime:
@@ -169,7 +188,7 @@ class Warehouse:
         """Append the decoded catalog to ``songs_staging``."""
         self.append("songs_staging", staging.typed_songs(catalog), overwrite)
 
-    def load_log_json(self, lines: DataFrame, mapping: DataFrame, strict: bool = True) -> dt.datetime:
+    def load_log_json(self, lines: DataFrame, mapping: DataFrame, strict: bool = True) -> "LoadReport":
         """Load raw log lines through the path mapping.
 
         Strict: all errors go to ``load_errors`` and any error refuses the
@@ -181,23 +200,31 @@ class Warehouse:
         return self._load_parsed("events_staging", "events_quarantine", parsed, S.LOG_COLUMNS,
                                  ["file_path", "line_no"], strict)
 
-    def load_song_json(self, files: DataFrame, strict: bool = True) -> dt.datetime:
+    def load_song_json(self, files: DataFrame, strict: bool = True) -> "LoadReport":
         """Load raw catalog files by field name, strictly or with quarantine."""
         parsed = json_load.parse_song_files(files)
         return self._load_parsed("songs_staging", "songs_quarantine", parsed, S.SONG_COLUMNS,
                                  ["file_path"], strict)
 
     def _load_parsed(self, table: str, quarantine: str, parsed: DataFrame, columns, keys, strict: bool):
+        """Parse once, then derive errors and good rows from the materialised parse.
+
+        The parse is checkpointed because the error check and the write are
+        two jobs, and because Catalyst would otherwise inline the parsed
+        columns into each pushed-down filter and parse every record again.
+        """
         load_time = _now()
+        parsed = reliable_checkpoint(parsed)
+        report = LoadReport(load_time, parsed, keys, columns)
         if strict:
             count = self._record_errors(table, json_load.record_errors(parsed, keys), load_time)
             if count:
-                raise LoadError(table, load_time, count)
+                raise LoadError(table, load_time, count, report)
         else:
             bad = json_load.bad_records(parsed, keys).withColumn("load_time", _ntz(load_time))
             self.append(quarantine, bad)
-        self.append(table, json_load.good_records(parsed, columns, keys).select(*columns))
-        return load_time
+        self.append(table, report.good().select(*columns))
+        return report
 
     # ------------------------------------------------------------------ builds
     def _events(self, events: DataFrame | None) -> DataFrame:
