@@ -29,21 +29,18 @@ from playmart.session import reliable_checkpoint
 POSITION = "_position"
 
 
-def default_partitions(df: DataFrame) -> int:
-    """The session's shuffle partition count, used for range partitioning."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def number_rows(df: DataFrame, order_columns: list[str], partitions: int | None = None) -> DataFrame:
     """Add ``_position`` (0..n-1) by ``order_columns`` ascending, NULLs first.
 
     Adds ``_part`` too: the range partition of the row, whose positions form
-    one contiguous block.
+    one contiguous block. Without ``partitions`` the range count is left to
+    adaptive execution, which merges only neighbouring ranges, so the blocks
+    stay contiguous.
     """
-    n = partitions or default_partitions(df)
     order = [F.col(c).asc_nulls_first() for c in order_columns]
+    repartitioned = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     ranged = (
-        df.repartitionByRange(n, *order)
+        repartitioned
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id())

@@ -77,14 +77,19 @@ def _ntz(value: dt.datetime):
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+# Bucket count of the song_id-bucketed tables unless a warehouse sets its own;
+# size it so one bucket of the fact stays a comfortable task at the data's scale.
+DEFAULT_BUCKETS = 32
+
+
 class Warehouse:
     """Tables of one database, with the loads and builds that fill them."""
 
-    def __init__(self, spark: SparkSession, database: str, buckets: int | None = None,
+    def __init__(self, spark: SparkSession, database: str, buckets: int = DEFAULT_BUCKETS,
                  location: str | None = None):
         self.spark = spark
         self.database = database
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = buckets
         self.location = location
 
     # ----------------------------------------------------------------- tables
@@ -146,14 +151,15 @@ class Warehouse:
 
         Bucketed tables are written as they come: each task writes its rows of
         every bucket, so a hot key never gathers in one task. Other sorted
-        tables are range-partitioned on the sort key and sorted within
-        partitions, which keeps their files ordered and their sizes balanced.
+        tables are range-partitioned on the sort key (range count sized by
+        adaptive execution) and sorted within partitions, which keeps their
+        files ordered and their sizes balanced.
         """
         spec = S.SPECS[name]
         out = self._checked(spec, df)
         if spec.bucket_key is None and spec.sort_key is not None:
             key = F.col(spec.sort_key).asc_nulls_first()
-            out = out.repartitionByRange(self.buckets, key).sortWithinPartitions(key)
+            out = out.repartitionByRange(key).sortWithinPartitions(key)
         out.write.insertInto(self.table_name(name), overwrite=overwrite)
 
     def max_songplay_id(self) -> int:
@@ -241,8 +247,7 @@ class Warehouse:
         in the staging schemas can be given instead.
         """
         start = 0 if overwrite else self.max_songplay_id() + 1
-        fact = star.songplays(self._events(events), self._catalog(catalog), start=start,
-                              partitions=self.buckets)
+        fact = star.songplays(self._events(events), self._catalog(catalog), start=start)
         self.append("songplays", fact, overwrite)
 
     def build_users(self, overwrite: bool = False, events: DataFrame | None = None) -> None:
