@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.llm import bpe, language, mixing, secret_scan, simhash
+from playmart.llm import bpe, embedding_dedup, language, mixing, quality, secret_scan, simhash
 from playmart.sources.tables import read_table
 
 
@@ -35,3 +35,13 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model trained without the held-out fold."""
     return language.identify_held_out(read_table(spark, data_dir, "documents"))
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts of every document, and whether the rules keep it."""
+    return quality.judge(read_table(spark, data_dir, "documents"))
+
+
+def near_copies_by_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with its near-copies: links, component and whether it stays."""
+    return embedding_dedup.near_vectors(read_table(spark, data_dir, "embeddings"))
