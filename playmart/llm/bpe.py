@@ -198,7 +198,11 @@ class Encoder:
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        words = [t.split() if not any(c in t for c in "\x1c\x1d\x1e\x1f") else [w for w in regex.split(r"\p{White_Space}+", t) if w] for t in texts]
+        return self.encode_words([t.split() if not any(c in t for c in "\x1c\x1d\x1e\x1f") else [w for w in regex.split(r"\p{White_Space}+", t) if w] for t in texts])
+
+    def encode_words(self, texts: Iterable[list[str]]) -> list[np.ndarray]:
+        """The ids of each text, given as its words; no word may hold a line end."""
+        words = list(texts)
         missing = set().union(*words) - self.cache.keys()
         self.missed += len(missing)
         special = [w for w in missing if self.special_at.search(w)] if any("<|" in w for w in missing) else []

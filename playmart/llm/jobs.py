@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.llm import bpe, embedding_dedup, language, mixing, quality, secret_scan, simhash
+from playmart.llm import bpe, embedding_dedup, language, lm_scoring, mixing, quality, secret_scan, simhash
 from playmart.sources.tables import read_table
 
 
@@ -45,3 +45,8 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies_by_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector with its near-copies: links, component and whether it stays."""
     return embedding_dedup.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a model that never saw the held-out fold."""
+    return lm_scoring.score(read_table(spark, data_dir, "documents"), bpe.vocabulary_path())
