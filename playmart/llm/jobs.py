@@ -7,8 +7,9 @@ a whole table with the settings used in production, and returns its result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmart.llm import bpe, embedding_dedup, language, lm_scoring, mixing, quality, secret_scan, simhash
+from playmart.llm import bpe, embedding_dedup, language, lm_scoring, mixing, quality, repeated_text, secret_scan, simhash
 from playmart.sources.tables import read_table
 
 
@@ -50,3 +51,9 @@ def near_copies_by_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is under a model that never saw the held-out fold."""
     return lm_scoring.score(read_table(spark, data_dir, "documents"), bpe.vocabulary_path())
+
+
+def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur again, as sizes and a digest."""
+    left = repeated_text.without_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
