@@ -33,6 +33,12 @@ _INTEGER_BOUNDS = {
 }
 
 
+# A decimal number: Spark's casts alone also take "12d", "0x1p3" and "NaN".
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A number without exponent whose fraction, however long, has another digit than 0.
+FRACTION = r"^[^eE]*\.[0-9]*[1-9][0-9]*$"
+
+
 # The characters trimmed as white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -47,6 +53,11 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (strip_ws(text) == "")
 
 
+def number_text(text: Column) -> Column:
+    """The trimmed text if it is a decimal number, else NULL."""
+    return F.when(strip_ws(text).rlike(NUMBER), strip_ws(text))
+
+
 def whole_number(text: Column, type_name: str) -> tuple[Column, Column]:
     """Type text as a whole number of ``type_name`` (``int`` or ``bigint``).
 
@@ -54,9 +65,10 @@ def whole_number(text: Column, type_name: str) -> tuple[Column, Column]:
     ``failed`` is true exactly for non-blank text that is no whole number in range.
     """
     low, high = _INTEGER_BOUNDS[type_name]
-    exact = strip_ws(text).try_cast(_EXACT)
+    exact = number_text(text).try_cast(_EXACT)
     good = (
         exact.isNotNull()
+        & ~strip_ws(text).rlike(FRACTION)
         & (exact == F.floor(exact))
         & (exact >= F.lit(low).cast(_EXACT))
         & (exact <= F.lit(high).cast(_EXACT))
@@ -83,7 +95,7 @@ def whole_double(number: Column, type_name: str = "bigint") -> tuple[Column, Col
 
 def any_double(text: Column) -> tuple[Column, Column]:
     """Type text as a double; blank text is NULL, non-numeric text fails."""
-    value = strip_ws(text).try_cast(T.DoubleType())
+    value = number_text(text).try_cast(T.DoubleType())
     blank = is_blank(text)
     failed = ~blank & value.isNull()
     return F.when(~blank, value), failed
@@ -98,7 +110,7 @@ def truncate_decimal(number: Column) -> Column:
 
 def duration_from_text(text: Column) -> tuple[Column, Column]:
     """Type a duration given as text: any number, truncated to whole seconds."""
-    exact = strip_ws(text).try_cast(_EXACT)
+    exact = number_text(text).try_cast(_EXACT)
     value = truncate_decimal(exact)
     blank = is_blank(text)
     failed = ~blank & value.isNull()

@@ -208,11 +208,12 @@ SAMPLE_ANALYSIS = (
 def user_sql_batch(spark: SparkSession, data_dir: str, queries: tuple[str, ...] = SAMPLE_ANALYSIS) -> DataFrame:
     """Run user SQL over the refreshed warehouse, in order, returning every row."""
     wh = refreshed_warehouse(spark, data_dir)
+    before = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(wh.database)
     try:
         return reports.query_rows(spark, list(queries))
     finally:
-        spark.catalog.setCurrentDatabase("default")
+        spark.catalog.setCurrentDatabase(before)
 
 
 def bucketed_sorted_layout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -89,8 +91,17 @@ def song_recommendations(fact: DataFrame, k: int = 10, rank: int = 16, seed: int
     als = ALS(userCol="user_id", itemCol="song_index", ratingCol="plays", implicitPrefs=True, rank=rank,
               maxIter=10, regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop")
     model = als.fit(ratings)
-    wanted = k + 50
-    recs = model.recommendForAllUsers(wanted).select("user_id", F.explode("recommendations").alias("r")).select(
+    # Of a user's best k + n songs at most n are played if the user has played n, so k are left. Users
+    # are taken in groups of like n, as few have played much.
+    played = reliable_checkpoint(ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")))
+    most, low, high, groups = played.agg(F.max("n")).first()[0] or 0, 0, 50, []
+    while low < most:
+        users = played.where((F.col("n") > low) & (F.col("n") <= high)).select("user_id")
+        groups.append(model.recommendForUserSubset(users, k + high))
+        low, high = high, high * 4
+    if not groups:
+        groups = [model.recommendForAllUsers(k)]
+    recs = reduce(DataFrame.union, groups).select("user_id", F.explode("recommendations").alias("r")).select(
         "user_id", F.col("r.song_index").alias("song_index"), F.col("r.rating").cast("double").alias("score"))
     fresh = recs.join(ratings.select("user_id", "song_index"), ["user_id", "song_index"], "left_anti")
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "song_index")

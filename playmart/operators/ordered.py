@@ -10,8 +10,8 @@ input once:
    sampling, however the rows spread over users, and the partitions are
    contiguous in that order;
 2. each row gets its global position (see :func:`with_dense_ids`);
-3. a neighbour is an equi-join on ``position - 1``, a unique key, so the join
-   is balanced too;
+3. a neighbour is the next row of the same range partition; only the outermost
+   rows look it up in a broadcast table of one row per partition;
 4. running values (the last marked row so far) are computed per range
    partition and completed with a broadcast carry of one row per partition.
 
@@ -57,20 +57,32 @@ def number_rows(df: DataFrame, order_columns: list[str], partitions: int | None
     )
 
 
+def _with_neighbour(numbered: DataFrame, columns: list[str], prefix: str, before: bool) -> DataFrame:
+    """Add ``columns`` of the row before or after each row, NULL at the ends.
+
+    Within a range partition that is a window; a partition's outermost row gets
+    its neighbour from a broadcast table of one row per partition.
+    """
+    row = F.struct(*columns)
+    inside = Window.partitionBy("_part").orderBy(POSITION)
+    outer = F.max_by(row, POSITION) if before else F.min_by(row, POSITION)
+    parts = Window.orderBy("_part")
+    edges = numbered.groupBy("_part").agg(outer.alias("_own")).select(
+        "_part", (F.lag("_own") if before else F.lead("_own")).over(parts).alias("_edge"))
+    beside = (F.lag(row) if before else F.lead(row)).over(inside)
+    joined = numbered.withColumn("_beside", beside).join(F.broadcast(edges), "_part")
+    near = F.coalesce("_beside", "_edge")
+    return joined.select(*numbered.columns, *[near[c].alias(prefix + c) for c in columns])
+
+
 def with_previous(numbered: DataFrame, columns: list[str], prefix: str = "prev_") -> DataFrame:
     """Add the previous row's ``columns`` (by position) as ``prefix + column``."""
-    prev = numbered.select(
-        (F.col(POSITION) + 1).alias(POSITION), *[F.col(c).alias(prefix + c) for c in columns]
-    )
-    return numbered.join(prev, POSITION, "left")
+    return _with_neighbour(numbered, columns, prefix, before=True)
 
 
 def with_next(numbered: DataFrame, columns: list[str], prefix: str = "next_") -> DataFrame:
     """Add the next row's ``columns`` (by position) as ``prefix + column``."""
-    nxt = numbered.select(
-        (F.col(POSITION) - 1).alias(POSITION), *[F.col(c).alias(prefix + c) for c in columns]
-    )
-    return numbered.join(nxt, POSITION, "left")
+    return _with_neighbour(numbered, columns, prefix, before=False)
 
 
 def last_marked_position(numbered: DataFrame, mark: str, out: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -43,17 +43,25 @@ def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def previews(tables: dict[str, DataFrame], n: int = 5, order_by: dict[str, list[str]] | None = None
+def row_json(df: DataFrame) -> Column:
+    """A row as JSON with its NULL columns."""
+    return F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row_json")
+
+
+def previews(tables: dict[str, DataFrame], n: int | dict[str, int] = 5, order_by: dict[str, list[str]] | None = None
              ) -> dict[str, DataFrame]:
-    """Up to ``n`` rows of each table; with ``order_by`` the first ``n`` in that order."""
+    """Up to ``n`` rows of each table, or as many as ``n`` gives for it (else 5).
+
+    With ``order_by`` they are the first in that order.
+    """
     out = {}
     for name, df in tables.items():
         cols = (order_by or {}).get(name)
-        out[name] = (df.orderBy(*cols) if cols else df).limit(n)
+        out[name] = (df.orderBy(*cols) if cols else df).limit(n.get(name, 5) if isinstance(n, dict) else n)
     return out
 
 
-def previews_as_rows(tables: dict[str, DataFrame], n: int = 5, order_by: dict[str, list[str]] | None = None
+def previews_as_rows(tables: dict[str, DataFrame], n: int | dict[str, int] = 5, order_by: dict[str, list[str]] | None = None
                      ) -> DataFrame:
     """All previews in one frame: (table_name, row_no, row_json)."""
     parts = []
@@ -61,7 +69,7 @@ def previews_as_rows(tables: dict[str, DataFrame], n: int = 5, order_by: dict[st
         cols = (order_by or {}).get(name) or df.columns
         parts.append(df.select(
             F.lit(name).alias("table_name"),
-            F.to_json(F.struct(*df.columns)).alias("row_json"),
+            row_json(df),
             *[F.col(c).alias(f"_o{i}") for i, c in enumerate(cols)],
         ).select(
             "table_name",
@@ -87,11 +95,16 @@ def run_queries(spark: SparkSession, queries: list[str]) -> list[DataFrame]:
 
 
 def query_rows(spark: SparkSession, queries: list[str]) -> DataFrame:
-    """Every row of every query as JSON: (query_no, row_json), queries numbered from 1."""
-    parts = [
-        df.select(F.lit(i).alias("query_no"), F.to_json(F.struct(*df.columns)).alias("row_json"))
-        for i, df in enumerate(run_queries(spark, queries), start=1)
-    ]
+    """Every row of every query as JSON: (query_no, row_json, row_order).
+
+    Queries are numbered from 1; ``row_order`` rises in the order in which the
+    query returns its rows, with gaps. A column name that a query gives more
+    than once gets a number from its second use on.
+    """
+    parts = []
+    for i, df in enumerate(run_queries(spark, queries), start=1):
+        named = df.toDF(*[c if (uses := df.columns[: at + 1].count(c)) == 1 else f"{c}_{uses}" for at, c in enumerate(df.columns)])
+        parts.append(named.select(F.lit(i).alias("query_no"), row_json(named), F.monotonically_increasing_id().alias("row_order")))
     if not parts:
-        return spark.createDataFrame([], "query_no int, row_json string")
+        return spark.createDataFrame([], "query_no int, row_json string, row_order long")
     return reduce(DataFrame.unionByName, parts)

@@ -7,7 +7,9 @@ VARIANT type, and each staging column is pulled out with ``try_variant_get``:
   the n-th staging column. The catalog is loaded by field name.
 - A record must be exactly one JSON object. ``try_parse_json`` alone accepts
   trailing content (``{"a":1}{"a":2}``), so the trimmed record must start with
-  ``{``, end with ``}`` and, wrapped in ``[ ]``, parse as an array of length 1.
+  ``{``, end with ``}`` and, wrapped in ``[ ]`` with its own hash behind it,
+  parse as an array of just these two; a record that closes the array itself
+  leaves the hash outside.
   Anything else is one *malformed* error with no column.
 - Values are typed by the rules of :mod:`playmart.functions.typing`; each value
   that cannot be typed is one error naming its column and raw text.
@@ -54,10 +56,11 @@ def parse_record(text: Column) -> tuple[Column, Column, Column]:
     """(blank, well_formed, variant) of one raw record."""
     trimmed = ty.strip_ws(text)
     blank = trimmed == ""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
+    mark = F.xxhash64(trimmed)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(","), mark.cast("string"), F.lit("]")))
     elements = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>"))
     well_formed = (
-        trimmed.startswith("{") & trimmed.endswith("}") & wrapped.isNotNull() & (elements == 1)
+        trimmed.startswith("{") & trimmed.endswith("}") & (elements == 2) & (F.try_variant_get(wrapped, "$[1]", "bigint") == mark)
     )
     return blank, F.coalesce(well_formed, F.lit(False)), F.try_variant_get(wrapped, "$[0]", "variant")
 

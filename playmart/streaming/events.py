@@ -32,8 +32,8 @@ LOG_SCHEMA = (
     "sessionId int, song string, status int, ts bigint, userAgent string, userId string, source_file string"
 )
 EVENT_COLUMNS = [c.split(" ")[0] for c in LOG_SCHEMA.split(", ") if not c.startswith("source_file")]
-# Inactivity gap of a session: a gap of more than 30 minutes starts a new one.
-SESSION_GAP = "1800001 milliseconds"
+# Inactivity gap of a session: a gap of more than 30 minutes starts a new one, as events that lie just this far apart still share a window.
+SESSION_GAP = "1800000 milliseconds"
 
 
 def read_landing(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
@@ -74,7 +74,7 @@ def _plays(stream: DataFrame) -> DataFrame:
 def plays_per_minute(stream: DataFrame, out: str, checkpoint: str) -> list[StreamingQuery]:
     """Start the two counting queries; their results land under ``out``."""
     plays = _plays(stream).withColumn(
-        "window_start", F.date_trunc("minute", timeparts.millis_timestamp(F.col("ts"))))
+        "window_start", timeparts.millis_timestamp(F.col("ts") - F.pmod(F.col("ts"), F.lit(60_000))))
     counted = plays.dropDuplicates(EVENT_COLUMNS).groupBy("window_start").agg(F.count(F.lit(1)).alias("plays"))
     listeners = plays.where(F.col("userId") != "").dropDuplicates(["window_start", "userId"]).groupBy(
         "window_start").agg(F.count(F.lit(1)).alias("listeners"))

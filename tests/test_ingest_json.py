@@ -31,7 +31,8 @@ def errors_of(spark, lines):
 
 
 def test_malformed_records_give_one_error_each(spark):
-    bad = ['{bad', '{"ts":1}{"ts":2}', '[{"ts":1}]', '5', 'null', '{"ts": 1', '{"a":1},{"b":2}']
+    bad = ['{bad', '{"ts":1}{"ts":2}', '[{"ts":1}]', '5', 'null', '{"ts": 1', '{"a":1},{"b":2}',
+           '{"ts":1}] {"ts":2}', '{"ts":1}]{', '{"ts":1}, 5] {}']
     assert errors_of(spark, bad) == [(i, None, None) for i in range(1, len(bad) + 1)]
 
 
@@ -99,3 +100,17 @@ def test_song_files_by_name(spark):
     assert sorted(good) == ["a.json", "b.json"]
     assert int(good["a.json"].duration) == 218 and good["a.json"].year == 1999
     assert int(good["b.json"].duration) == 0 and good["b.json"].title is None
+
+
+def test_numbers_are_decimal_and_whole_to_the_last_digit(spark):
+    lines = ['{"length": "12d"}', '{"length": "0x1p3"}', '{"length": "NaN"}', '{"userId": "5.0000000000000000001"}',
+             '{"length": " -1.5e2 "}', '{"userId": "5.000"}']
+    assert errors_of(spark, lines) == [
+        (1, "length", "12d"), (2, "length", "0x1p3"), (3, "length", "NaN"), (4, "userId", "5.0000000000000000001")]
+
+
+def test_catalog_files_follow_the_same_rules(spark):
+    files = spark.createDataFrame(
+        [("a.json", '{"year":1}] {"year":2}'), ("b.json", '{"duration":"12d"}')], "file_path string, content string")
+    errors = json_load.record_errors(json_load.parse_song_files(files), ["file_path"]).collect()
+    assert sorted((r.file_path, r.column_name) for r in errors) == [("a.json", None), ("b.json", "duration")]

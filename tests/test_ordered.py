@@ -47,3 +47,13 @@ def test_previous_and_last_marked(spark):
     got = sorted(out, key=lambda r: r[ordered.POSITION])
     assert [(r.k, r.t) for r in got] == seq
     assert [r.grp for r in got] == expected_groups
+
+
+def test_neighbours_cross_partitions_without_a_join_of_rows(spark):
+    df = spark.createDataFrame([(i,) for i in range(500)], "t int")
+    numbered = ordered.number_rows(df, ["t"], partitions=7)
+    both = ordered.with_next(ordered.with_previous(numbered, ["t"]), ["t"])
+    got = {r.t: (r.prev_t, r.next_t) for r in both.collect()}
+    assert got == {i: (i - 1 if i else None, i + 1 if i < 499 else None) for i in range(500)}
+    plan = both._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and f"[{ordered.POSITION}" not in "".join(x for x in plan.split("\n") if "Join" in x)
