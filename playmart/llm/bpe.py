@@ -30,7 +30,7 @@ from playmart.llm.batches import bounded, list_array
 
 VOCABULARY = "word_bpe_49k.json"
 LONGEST_ROW = 64
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 ROWS = 20_000
 NONE = np.iinfo(np.int32).max
 #: Closes the ids of a word; no id has these bytes.

@@ -45,7 +45,10 @@ HELD_WORDS = 400_000
 
 def words_of(text: str | None) -> list[str]:
     """Words between ASCII white space, with A-Z in lower case."""
-    return [w.decode() for w in (text or "").encode().lower().split()]
+    lower = (text or "").encode().lower()
+    if lower.isascii() and not any(c in lower for c in b"\x1c\x1d\x1e\x1f"):
+        return lower.decode().split()
+    return [w.decode() for w in lower.split()]
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -96,6 +99,21 @@ def attend(attention: np.ndarray, recent: np.ndarray, values: np.ndarray, seen:
     return weights, weights * values.reshape(-1).take(seen[:, EARLIER] * classes + target[:, LATER] + table)
 
 
+def chances(model: Model, seen: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The chance of each target in stacked windows, summed up distance by distance."""
+    classes = model.values.shape[1]
+    total, said = np.zeros(seen.shape, np.float32), np.zeros(seen.shape, np.float32)
+    rows = seen * classes
+    for distance, recent in enumerate(model.recent):
+        earlier = slice(0, CONTEXT - distance)
+        weight = model.attention.reshape(-1).take(rows[:, distance:] + seen[:, earlier])
+        weight *= recent
+        total[:, distance:] += weight
+        weight *= model.values[int(distance == 0)].reshape(-1).take(rows[:, earlier] + target[:, distance:])
+        said[:, distance:] += weight
+    return said / total
+
+
 def train(segments: np.ndarray, class_of: np.ndarray, share: np.ndarray, prior: np.ndarray, epochs: int = 2, batch: int = 256, most: int = 40_000, rate: float = 0.02, seed: int = 3) -> Model:
     """Fit the model to rows of classes.
 
@@ -145,11 +163,10 @@ def log_probabilities(model: Model, texts: list[np.ndarray]) -> np.ndarray:
     left = np.repeat(sizes, count) - number * STRIDE
     place = np.arange(CONTEXT)
     found = np.empty(len(start))
-    for at in range(0, len(start), 1024):
-        part = slice(at, at + 1024)
+    for at in range(0, len(start), 4096):
+        part = slice(at, at + 4096)
         window = classes[start[part, None] + np.arange(CONTEXT + 1)]
-        weight, said = attend(model.attention, model.recent, model.values, window[:, :-1], window[:, 1:])
-        chance = np.log10(np.add.reduceat(said, FIRST_PAIR, axis=1) / np.add.reduceat(weight, FIRST_PAIR, axis=1))
+        chance = np.log10(chances(model, window[:, :-1], window[:, 1:]))
         counted = (place < left[part, None]) & ((place >= CONTEXT - STRIDE) | (number[part, None] == 0))
         found[part] = (chance * counted).sum(axis=1)
     return total + np.add.reduceat(found, first)
@@ -246,8 +263,9 @@ def score(docs: DataFrame, tokenizer: str, folds: int = 5, held: int = 1, id_col
         weights = dict(zip(frequent, np.log10(np.fromiter(frequent.values(), float) + 0.5).tolist(), strict=True))
         for batch in bounded(batches, "text"):
             words = [words_of(t) for t in batch.column("text").to_pylist()]
-            rare = [[w for w in line if w not in weights] for line in words]
-            held = [sum(filter(None, map(weights.get, line))) for line in words]
+            known = [[*map(weights.get, line)] for line in words]
+            rare = [[w for w, weight in zip(line, found, strict=True) if weight is None] for line, found in zip(words, known, strict=True)]
+            held = [sum(filter(None, found)) for found in known]
             scores = log_probabilities(model, encoder.encode_words(words))
             size = np.fromiter(map(len, words), np.int64)
             yield pa.RecordBatch.from_arrays([
