@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.operators import activity, graph, models, plays, quality, staging, star
+from playmart.jobs.warehouse import new_merged_table
+from playmart.operators import activity, catalog, graph, models, plays, quality, staging, star
 from playmart.sources import tables
 
 
@@ -170,7 +171,15 @@ def upgrade_conversions(spark, data_dir):
 
 
 def users_level_history(spark, data_dir):
-    return activity.level_periods(_events(spark, data_dir))
+    """The stored level periods after merging the log month by month."""
+    history = new_merged_table(spark, "users_level_history", activity.LEVEL_HISTORY_DDL)
+    for month in activity.months(_events(spark, data_dir)):
+        history.merge(lambda stored: activity.merge_level_periods(stored, month))
+    return history.read().drop("last_seen")
+
+
+def peak_concurrent_sessions(spark, data_dir):
+    return activity.peak_concurrent_sessions(_events(spark, data_dir))
 
 
 def churned_users(spark, data_dir):
@@ -178,7 +187,11 @@ def churned_users(spark, data_dir):
 
 
 def upsert_users_latest(spark, data_dir):
-    return activity.users_latest_view(activity.merge_latest_profiles(None, _events(spark, data_dir)))
+    """The stored user table after merging the log month by month."""
+    users = new_merged_table(spark, "users_latest", activity.LATEST_PROFILES_DDL)
+    for month in activity.months(_events(spark, data_dir)):
+        users.merge(lambda stored: activity.merge_latest_profiles(stored, month))
+    return activity.users_latest_view(users.read())
 
 
 def time_to_first_play(spark, data_dir):
@@ -214,6 +227,10 @@ def catalog_conflicts(spark, data_dir):
     return quality.catalog_conflicts(_catalog(spark, data_dir))
 
 
+def artist_identity_groups(spark, data_dir):
+    return catalog.artist_identity_groups(_catalog(spark, data_dir))
+
+
 def artist_variants(spark, data_dir):
     return quality.artist_variants(_catalog(spark, data_dir))
 

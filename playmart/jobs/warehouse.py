@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas as S
-from playmart.operators import constraints, staging, star
+from playmart.operators import activity, constraints, staging, star
 from playmart.plans import reports
+from playmart.plans.merged_table import MergedTable
 from playmart.plans.warehouse import LoadError, Warehouse
 from playmart.session import scratch_path, unique_name
 from playmart.sources import tables
@@ -20,6 +22,13 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return wh
 
 
+def new_merged_table(spark: SparkSession, name: str, ddl: str) -> MergedTable:
+    """An empty table for merges, in a database of its own."""
+    database = unique_name("playmart")
+    spark.sql(f"CREATE DATABASE `{database}`")
+    return MergedTable(spark, database, name, ddl)
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.listen_events(spark, data_dir), tables.song_catalog(spark, data_dir)
 
@@ -147,6 +156,12 @@ def append_day_file(spark: SparkSession, data_dir: str, day: str = APPEND_DAY) -
     return wh.table("songplays").where(F.col("songplay_id") >= first_new)
 
 
+def erase_cancelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase every user who cancelled from a refreshed warehouse; rows before, removed and after per table."""
+    wh = refreshed_warehouse(spark, data_dir)
+    return wh.erase_users(activity.cancelled_users(tables.listen_events(spark, data_dir)))
+
+
 def star_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that would break the star's not-null and length rules, per rule."""
     events, catalog = _typed_inputs(spark, data_dir)
@@ -165,25 +180,39 @@ def star_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         wh.table("songplays"), wh.table("users"), wh.table("songs"), wh.table("artists"), wh.table("time"))
 
 
-def export_fact_by_month(fact: DataFrame, path: str) -> DataFrame:
-    """Write the fact partitioned by year and month of play; reruns replace partitions.
+# Files written for each month of an export: size it so that one holds a comfortable task's rows.
+EXPORT_FILES_PER_MONTH = 8
+
 
-    Rows are written from the partitions they are in (each task writes its own
-    file per month), so a month with most of the plays never lands in one task.
+def export_fact_by_month(fact: DataFrame, path: str, files_per_month: int = EXPORT_FILES_PER_MONTH) -> DataFrame:
+    """Write the fact partitioned by year and month of play, and read it back.
+
+    A month's rows are spread over ``files_per_month`` tasks by their IDs, so
+    the busiest month is never one task's. A rerun replaces the months that it
+    writes. If ``path`` holds a month that ``fact`` lacks, nothing is written
+    and a ``ValueError`` names it, because old rows would stay in the export.
     """
+    spark = fact.sparkSession
     out = fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
-    (out.write
+    try:
+        stored = spark.read.parquet(path).select("year", "month").distinct()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        stale = stored.join(out.select("year", "month").distinct(), ["year", "month"], "left_anti").collect()
+        if stale:
+            raise ValueError(f"{path} holds months that the fact lacks: {sorted(tuple(r) for r in stale)}")
+    spread = F.pmod(F.xxhash64("songplay_id"), F.lit(files_per_month))
+    (out.repartition("year", "month", spread).write
      .option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy("year", "month").parquet(path))
-    return out.sparkSession.read.parquet(path)
+    return spark.read.parquet(path)
 
 
 def partitioned_fact_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact written to a folder with one sub-folder per year and month, read back."""
-    fact = build_songplays(spark, data_dir)
-    path = scratch_path(spark, "songplays_by_month")
-    export_fact_by_month(fact, path)
-    back = export_fact_by_month(fact, path)
+    back = export_fact_by_month(build_songplays(spark, data_dir), scratch_path(spark, "songplays_by_month"))
     return back.select(*S.SONGPLAYS.columns, "year", "month")
 
 

@@ -16,15 +16,18 @@ partitioned by user. Everything else is grouping with partial aggregation.
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import timeparts, typing as ty
 from playmart.operators import ordered
-from playmart.operators.keys import with_dense_ids
 
 PLAY = "NextSong"
 GAP_MILLIS = 30 * 60 * 1000
+DAY_MILLIS = 24 * 60 * 60 * 1000
 
 
 def events_once(events: DataFrame) -> DataFrame:
@@ -41,6 +44,17 @@ def with_date(df: DataFrame) -> DataFrame:
     return df.withColumn("date", timeparts.utc_date(F.col("ts")))
 
 
+def months(events: DataFrame) -> list[DataFrame]:
+    """The events month by month (UTC, by ``ts``), in time order; each is a range filter that reaches the scan."""
+    starts = [r["m"] for r in events.select(F.trunc(_ms("ts").cast("date"), "month").alias("m")).distinct().orderBy("m").collect()]
+    parts = []
+    for start in starts:
+        end = dt.date(start.year + start.month // 12, start.month % 12 + 1, 1)
+        low, high = ((day - dt.date(1970, 1, 1)).days * DAY_MILLIS for day in (start, end))
+        parts.append(events.where((F.col("ts") >= low) & (F.col("ts") < high)))
+    return parts
+
+
 def _is_play() -> F.Column:
     return F.col("page") == PLAY
 
@@ -49,6 +63,10 @@ def _ms(col: str) -> F.Column:
     return timeparts.millis_timestamp(F.col(col))
 
 
+def _ms_max(col: str) -> F.Column:
+    return timeparts.millis_timestamp(F.max(col))
+
+
 # ---------------------------------------------------------------- daily counts
 def daily_active_users(events: DataFrame) -> DataFrame:
     """Per UTC date: distinct active users and distinct listeners (users with a play)."""
@@ -171,24 +189,18 @@ def exact_percentiles(values: DataFrame, column: str, percents: dict[str, float]
     """Nearest-rank percentiles without gathering the values in one task.
 
     For percent p the answer is the value at rank ceil(p/100 * n) in ascending
-    order. The values are numbered by a balanced ordered scan and the few
-    wanted ranks are picked by an equi-filter. One row: ``sessions`` (n) and
-    one column per name in ``percents``; all NULL when there are no values.
+    order. Equal values are counted first, so a value that most rows share is
+    one row of the ordered scan; the answer is the least value whose running
+    count reaches the rank. One row: ``sessions`` (n) and one column per name
+    in ``percents``; all NULL when there are no values.
     """
-    import math
-
-    n = values.count()
-    spark = values.sparkSession
-    if n == 0:
-        schema = "sessions bigint, " + ", ".join(f"{k} double" for k in percents)
-        return spark.createDataFrame([tuple([0] + [None] * len(percents))], schema)
-    ranks = {name: max(1, math.ceil(p / 100.0 * n)) - 1 for name, p in percents.items()}
-    numbered = with_dense_ids(values.select(column), "_rank", [column])
-    picked = numbered.where(F.col("_rank").isin(list(set(ranks.values()))))
-    return picked.agg(
+    counts = ordered.number_rows(values.groupBy(column).agg(F.count(F.lit(1)).alias("_rows")), [column])
+    n = counts.agg(F.sum("_rows")).first()[0] or 0
+    reached = ordered.running_total(counts, "_rows", "_upto")
+    return reached.agg(
         F.lit(n).cast("bigint").alias("sessions"),
-        *[F.max(F.when(F.col("_rank") == r, F.col(column))).cast("double").alias(name)
-          for name, r in ranks.items()],
+        *[F.min(F.when(F.col("_upto") >= max(1, math.ceil(p / 100.0 * n)), F.col(column))).cast("double").alias(name)
+          for name, p in percents.items()],
     )
 
 
@@ -214,6 +226,44 @@ def approx_session_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
+END_OF_TIME = 2**63 - 1
+
+
+def peak_concurrent_sessions(events: DataFrame) -> DataFrame:
+    """Per UTC date on which a play starts: the most sessions playing at one instant, and when first.
+
+    A play of at least one whole second runs from its ``ts`` for its length in
+    whole seconds. Every play adds 1 at its start and takes 1 off at its end.
+    Since these sum to zero within a session, one running total over all rows
+    in (session, time) order gives each session's own number of running plays,
+    and so the instants at which it begins and ceases to play; a second one
+    over those instants gives the sessions playing. Both are ordered scans, so
+    neither a busy session nor a busy day is held by one task. A zero change at
+    midnight carries what still runs into the day.
+    """
+    sound = ~F.isnan("length") & (F.abs("length") < float("inf")) & (F.col("length") >= 1)
+    plays = events.where(_is_play() & sound).select(
+        "sessionId", "ts",
+        F.coalesce(F.try_add("ts", F.try_multiply(F.floor("length"), F.lit(1000))), F.lit(END_OF_TIME)).alias("_end"))
+    changes = plays.select("sessionId", F.explode(F.array(
+        F.struct(F.col("ts").alias("at"), F.lit(1).alias("by")), F.struct(F.col("_end").alias("at"), F.lit(-1).alias("by")),
+    )).alias("_c")).groupBy("sessionId", F.col("_c.at").alias("at")).agg(F.sum("_c.by").alias("by"))
+    running = ordered.running_total(ordered.number_rows(changes, ["sessionId", "at"]), "by", "_plays")
+    turns = running.select("at", (
+        (F.col("_plays") > 0).cast("long") - (F.col("_plays") - F.col("by") > 0).cast("long")).alias("by")).where("by != 0")
+    midnight = F.col("ts") - F.pmod("ts", F.lit(DAY_MILLIS))
+    days = plays.select(midnight.alias("at"), F.lit(0).cast("long").alias("by"), F.lit(True).alias("_day")).distinct()
+    steps = turns.withColumn("_day", F.lit(False)).unionByName(days).groupBy("at").agg(F.sum("by").alias("by"), F.max("_day").alias("_day"))
+    playing = ordered.running_total(ordered.number_rows(steps, ["at"]), "by", "_sessions")
+    return (
+        playing.groupBy((F.col("at") - F.pmod("at", F.lit(DAY_MILLIS))).alias("_midnight"))
+        .agg(F.max(F.struct("_sessions", (-F.col("at")).alias("_before"))).alias("_peak"), F.max("_day").alias("_day"))
+        .where("_day")
+        .select(timeparts.utc_date(F.col("_midnight")).alias("date"), F.col("_peak._sessions").alias("peak_sessions"),
+                timeparts.millis_timestamp(-F.col("_peak._before")).alias("peak_at"))
+    )
+
+
 # ------------------------------------------------------------ active days
 def user_days(events: DataFrame) -> DataFrame:
     """Distinct (user_id, date) pairs of active users."""
@@ -312,6 +362,49 @@ def level_periods(events: DataFrame) -> DataFrame:
     )
 
 
+LEVEL_HISTORY_DDL = (
+    "user_id INT, level STRING, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, is_current BOOLEAN, last_seen TIMESTAMP_NTZ"
+)
+
+
+def merge_level_periods(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge a batch of log rows into the stored level periods (``LEVEL_HISTORY_DDL``).
+
+    A user's open period goes on if the batch begins at the same level, else it
+    closes where the batch's first period begins. Closed periods stay as they
+    are. Only one row per user is joined, so a busy user costs no more than any
+    other. Batches must follow each other in time: an event of a user that is
+    not later than the user's last one is an error.
+    """
+    periods = level_periods(batch)
+    seen = user_events(batch).groupBy("user_id").agg(_ms_max("ts").alias("_seen"))
+    first = periods.groupBy("user_id").agg(F.min(F.struct("valid_from", "level", "valid_to")).alias("_first")).join(seen, "user_id")
+    opened = current.where("is_current").select(
+        "user_id", F.struct("level", "valid_from", "last_seen").alias("_open"))
+    known = first.join(opened, "user_id", "full_outer")
+    late = F.col("_first.valid_from") <= F.col("_open.last_seen")
+    same = F.col("_open.level").eqNullSafe(F.col("_first.level"))
+    next_start = F.when(F.col("_first").isNull(), None).when(same, F.col("_first.valid_to")).otherwise(F.col("_first.valid_from"))
+    went_on = known.where(F.col("_open").isNotNull()).select(
+        "user_id", F.col("_open.level").alias("level"),
+        F.when(late, F.raise_error(F.lit("a batch holds events older than the stored level history"))).otherwise(
+            F.col("_open.valid_from")).alias("valid_from"),
+        next_start.alias("valid_to"), next_start.isNull().alias("is_current"),
+        F.coalesce("_seen", "_open.last_seen").alias("last_seen"))
+    continued = known.where(F.col("_open").isNotNull() & F.col("_first").isNotNull() & same).select(
+        "user_id", F.col("_first.valid_from").alias("valid_from"), F.col("_first.level").alias("level"))
+    added = (
+        periods.join(continued.withColumn("_in", F.lit(True)), ["user_id", "valid_from", "level"], "left")
+        .where("_in IS NULL").join(seen, "user_id")
+        .select("user_id", "level", "valid_from", "valid_to", "is_current", F.col("_seen").alias("last_seen")))
+    return current.where("NOT is_current").unionByName(went_on).unionByName(added)
+
+
+def cancelled_users(events: DataFrame) -> DataFrame:
+    """The distinct ``user_id`` of users who confirmed a cancellation."""
+    return user_events(events.where(F.col("page") == "Cancellation Confirmation")).select("user_id").distinct()
+
+
 def churned_users(events: DataFrame) -> DataFrame:
     """Users with a cancellation: when, at which level, and their active days until then."""
     ue = user_events(events)
@@ -362,6 +455,9 @@ def merge_latest_profiles(current: DataFrame | None, batch: DataFrame) -> DataFr
     return merged
 
 
+LATEST_PROFILES_DDL = "user_id INT, first_name STRING, last_name STRING, gender STRING, level STRING, last_ts BIGINT"
+
+
 def users_latest_view(profiles: DataFrame) -> DataFrame:
     return profiles.select("user_id", "first_name", "last_name", "gender", "level",
                            _ms("last_ts").alias("last_seen"))
@@ -547,3 +643,17 @@ p AS (SELECT DISTINCT u.user_id FROM u JOIN s USING (user_id) WHERE u.level = 'p
 SELECT 1 AS step, 'viewed' AS step_name, (SELECT count(*) FROM v) AS users
 UNION ALL SELECT 2, 'submitted', (SELECT count(*) FROM s)
 UNION ALL SELECT 3, 'paid', (SELECT count(*) FROM p)"""
+
+
+PEAK_CONCURRENT_SESSIONS_SQL = """
+WITH plays AS (
+  SELECT sessionId AS session, ts AS begins, ts + 1000 * CAST(trunc(length) AS BIGINT) AS ends
+  FROM listen_events WHERE page = 'NextSong' AND isfinite(length) AND length >= 1),
+instants AS (
+  SELECT begins AS moment FROM plays UNION SELECT begins - begins % 86400000 FROM plays),
+playing AS (
+  SELECT i.moment, count(DISTINCT p.session) AS sessions
+  FROM instants i LEFT JOIN plays p ON p.begins <= i.moment AND i.moment < p.ends GROUP BY i.moment)
+SELECT CAST(make_timestamp(moment * 1000) AS DATE) AS date, max(sessions) AS peak_sessions,
+  make_timestamp(1000 * arg_min(moment, (-sessions, moment))) AS peak_at
+FROM playing GROUP BY 1"""

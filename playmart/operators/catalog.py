@@ -13,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.text import normalise_key
 from playmart.functions.typing import truncate_decimal
+from playmart.operators.components import connected_components
 
 # Priority of each source: a higher one replaces a lower one.
 SOURCE_PRIORITY = {"catalog": 0, "files": 1}
 COLUMNS = ["song_id", "title", "artist_id", "year", "duration", "source"]
+LATEST_SONGS_DDL = "song_id STRING, title STRING, artist_id STRING, year INT, duration DECIMAL(18,0), source STRING"
 
 
 def song_candidates(rows: DataFrame, source: str) -> DataFrame:
@@ -36,3 +39,22 @@ def merge_songs(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     best = both.groupBy("song_id").agg(F.max(F.struct(
         priority[F.col("source")].alias("p"), "duration", "year", "title", "artist_id", "source")).alias("_b"))
     return best.select("song_id", "_b.title", "_b.artist_id", "_b.year", "_b.duration", "_b.source")
+
+
+def artist_identity_groups(catalog: DataFrame) -> DataFrame:
+    """Artist IDs that share a normalised name, directly or through others: artist_id, group_id, group_size.
+
+    Every ID of a name is linked to the least one only, so a name that many
+    IDs share gives one link each and not all pairs. ``group_id`` is the least
+    ID of the group; an ID linked to no other is a group of its own.
+    """
+    ids = catalog.where(F.col("artist_id").isNotNull())
+    spellings = ids.select("artist_name").distinct().select("artist_name", normalise_key(F.col("artist_name")).alias("_name"))
+    named = ids.select("artist_id", "artist_name").distinct().join(spellings.where("_name != ''"), "artist_name").select("artist_id", "_name").distinct()
+    least = named.groupBy("_name").agg(F.min("artist_id").alias("_least"))
+    links = named.join(least, "_name").select("artist_id", "_least").distinct()
+    groups = connected_components(links).withColumnsRenamed({"node": "artist_id", "component": "group_id"})
+    members = ids.select("artist_id").distinct().join(groups, "artist_id", "left").select(
+        "artist_id", F.coalesce("group_id", "artist_id").alias("group_id"))
+    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return members.join(sizes, "group_id").select("artist_id", "group_id", "group_size")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart import schemas as S
@@ -29,13 +29,22 @@ def _rules() -> list[tuple[str, str, str, int | None]]:
     return rules
 
 
+def broken_rules(table: str) -> Column:
+    """The write rules that a row of ``table`` breaks, as texts like ``name not_null``."""
+    broken = [F.when(_breaks(col, rule, limit), f"{col} {rule}") for name, col, rule, limit in _rules() if name == table]
+    return F.array_compact(F.array(*broken)).cast("array<string>")
+
+
+def _breaks(col: str, rule: str, limit: int | None) -> Column:
+    return F.col(col).isNull() if rule == "not_null" else F.char_length(col) > F.lit(limit)
+
+
 def violations(candidates: dict[str, DataFrame]) -> DataFrame:
     """(table_name, column_name, rule, violations), one row per rule, zeros included."""
     parts = []
     for table, col, rule, limit in _rules():
         df = candidates[table]
-        bad = F.col(col).isNull() if rule == "not_null" else (F.char_length(col) > F.lit(limit))
-        parts.append(df.agg(F.count(F.when(bad, 1)).alias("violations")).select(
+        parts.append(df.agg(F.count(F.when(_breaks(col, rule, limit), 1)).alias("violations")).select(
             F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), F.lit(rule).alias("rule"),
             "violations",
         ))

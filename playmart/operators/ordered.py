@@ -103,3 +103,21 @@ def last_marked_position(numbered: DataFrame, mark: str, out: str) -> DataFrame:
         .withColumn(out, F.coalesce(F.col("_local_last"), F.col("_carry")))
         .drop("_local_last", "_carry")
     )
+
+
+def running_total(numbered: DataFrame, column: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``column`` over each row and all rows before it.
+
+    Summed inside each range partition, then completed by the total of all
+    earlier partitions (one row per partition, broadcast).
+    """
+    inside = Window.partitionBy("_part").orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = numbered.groupBy("_part").agg(F.sum(column).alias("_total")).select(
+        "_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_carry"))
+    return (
+        numbered.withColumn("_local", F.sum(column).over(inside))
+        .join(F.broadcast(carry), "_part")
+        .withColumn(out, F.col("_local") + F.col("_carry"))
+        .drop("_local", "_carry")
+    )

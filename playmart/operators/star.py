@@ -9,7 +9,7 @@ key has, collapse on the map side first. NULLs compare equal in ``distinct``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import timeparts
@@ -44,18 +44,27 @@ def matched_plays(events: DataFrame, catalog: DataFrame, normalised: bool = Fals
     )
     c = catalog.select("artist_name", "title", "song_id", "artist_id")
     if normalised:
-        p = p.withColumn("_ka", normalise_key(F.col("artist"))).withColumn("_ks", normalise_key(F.col("song")))
-        c = c.withColumn("_ka", normalise_key(F.col("artist_name"))).withColumn("_ks", normalise_key(F.col("title")))
-        cond = (p["_ka"] == c["_ka"]) & (p["_ks"] == c["_ks"])
-    else:
-        cond = (p["artist"] == c["artist_name"]) & (p["song"] == c["title"])
-    return p.join(c, cond, "inner")
+        c = normalised_matches(p, c)
+    return p.join(c, (p["artist"] == c["artist_name"]) & (p["song"] == c["title"]), "inner")
 
 
-def songplay_rows(events: DataFrame, catalog: DataFrame, normalised: bool = False) -> DataFrame:
-    """The distinct fact rows, without their IDs."""
-    pairs = matched_plays(events, catalog, normalised)
-    return pairs.select(
+def normalised_matches(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The catalog under the spellings that plays use: artist_name, title, song_id, artist_id.
+
+    Only distinct names are normalised, so the Python step grows with the
+    number of spellings and not with the plays.
+    """
+    def keyed(pairs: DataFrame, artist: str, title: str) -> DataFrame:
+        return pairs.distinct().select("*", normalise_key(F.col(artist)).alias("_artist"), normalise_key(F.col(title)).alias("_title"))
+
+    spellings = keyed(plays.select(F.col("artist").alias("artist_name"), F.col("song").alias("title")), "artist_name", "title")
+    known = keyed(catalog, "artist_name", "title").drop("artist_name", "title").distinct()
+    return spellings.join(known, ["_artist", "_title"]).select("artist_name", "title", "song_id", "artist_id")
+
+
+def fact_columns() -> list[Column]:
+    """The eight fact columns of a play joined to the catalog."""
+    return [
         timeparts.start_time(F.col("ts")).alias("start_time"),
         F.col("userId").alias("user_id"),
         F.col("level"),
@@ -64,7 +73,12 @@ def songplay_rows(events: DataFrame, catalog: DataFrame, normalised: bool = Fals
         F.col("sessionId").alias("session_id"),
         F.col("location"),
         F.col("userAgent").alias("user_agent"),
-    ).distinct()
+    ]
+
+
+def songplay_rows(events: DataFrame, catalog: DataFrame, normalised: bool = False) -> DataFrame:
+    """The distinct fact rows, without their IDs."""
+    return matched_plays(events, catalog, normalised).select(*fact_columns()).distinct()
 
 
 def number_songplays(rows: DataFrame, start: int = 0, partitions: int | None = None) -> DataFrame:

@@ -31,9 +31,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas as S
-from playmart.operators import staging, star
-from playmart.session import reliable_checkpoint
-from playmart.sources import json_load
+from playmart.operators import constraints, staging, star
+from playmart.plans.reports import count_changes, snapshot_counts, table_counts
+from playmart.session import reliable_checkpoint, unique_name
+from playmart.sources import json_folders, json_load
 
 STEP_LOG = "load_steps"
 
@@ -206,11 +207,14 @@ class Warehouse:
         return self._load_parsed("events_staging", "events_quarantine", parsed, S.LOG_COLUMNS,
                                  ["file_path", "line_no"], strict)
 
-    def load_song_json(self, files: DataFrame, strict: bool = True) -> "LoadReport":
-        """Load raw catalog files by field name, strictly or with quarantine."""
+    def load_song_json(self, files: DataFrame, strict: bool = True, keys: list[str] | None = None) -> "LoadReport":
+        """Load raw catalog files by field name, strictly or with quarantine.
+
+        ``keys`` are the columns that name a record, ``file_path`` among them.
+        """
         parsed = json_load.parse_song_files(files)
         return self._load_parsed("songs_staging", "songs_quarantine", parsed, S.SONG_COLUMNS,
-                                 ["file_path"], strict)
+                                 keys or ["file_path"], strict)
 
     def _load_parsed(self, table: str, quarantine: str, parsed: DataFrame, columns, keys, strict: bool):
         """Parse once, then derive errors and good rows from the materialised parse.
@@ -239,25 +243,36 @@ class Warehouse:
     def _catalog(self, catalog: DataFrame | None) -> DataFrame:
         return self.table("songs_staging") if catalog is None else catalog
 
+    def _sound(self, name: str, rows: DataFrame, set_aside: bool) -> DataFrame:
+        """The rows to write; with ``set_aside``, those that break a write rule go to ``star_quarantine``."""
+        if not set_aside:
+            return rows
+        rows = reliable_checkpoint(rows.withColumn("_broken", constraints.broken_rules(name)))
+        values = [c for c in rows.columns if c != "_broken"]
+        self.append("star_quarantine", rows.where(F.size("_broken") > 0).select(
+            _ntz(_now()).alias("load_time"), F.lit(name).alias("table_name"), F.col("_broken").alias("rules"),
+            F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).alias("row_json")))
+        return rows.where(F.size("_broken") == 0).drop("_broken")
+
     def build_songplays(self, overwrite: bool = False, events: DataFrame | None = None,
-                        catalog: DataFrame | None = None) -> None:
+                        catalog: DataFrame | None = None, set_aside: bool = False) -> None:
         """Append the play fact, numbering it after the stored maximum ID.
 
         ``events`` and ``catalog`` default to the staging tables; any frames
         in the staging schemas can be given instead.
         """
         start = 0 if overwrite else self.max_songplay_id() + 1
-        fact = star.songplays(self._events(events), self._catalog(catalog), start=start)
-        self.append("songplays", fact, overwrite)
+        rows = self._sound("songplays", star.songplay_rows(self._events(events), self._catalog(catalog)), set_aside)
+        self.append("songplays", star.number_songplays(rows, start), overwrite)
 
-    def build_users(self, overwrite: bool = False, events: DataFrame | None = None) -> None:
-        self.append("users", star.users(self._events(events)), overwrite)
+    def build_users(self, overwrite: bool = False, events: DataFrame | None = None, set_aside: bool = False) -> None:
+        self.append("users", self._sound("users", star.users(self._events(events)), set_aside), overwrite)
 
-    def build_songs(self, overwrite: bool = False, catalog: DataFrame | None = None) -> None:
-        self.append("songs", star.songs(self._catalog(catalog)), overwrite)
+    def build_songs(self, overwrite: bool = False, catalog: DataFrame | None = None, set_aside: bool = False) -> None:
+        self.append("songs", self._sound("songs", star.songs(self._catalog(catalog)), set_aside), overwrite)
 
-    def build_artists(self, overwrite: bool = False, catalog: DataFrame | None = None) -> None:
-        self.append("artists", star.artists(self._catalog(catalog)), overwrite)
+    def build_artists(self, overwrite: bool = False, catalog: DataFrame | None = None, set_aside: bool = False) -> None:
+        self.append("artists", self._sound("artists", star.artists(self._catalog(catalog)), set_aside), overwrite)
 
     def build_time(self, overwrite: bool = False) -> None:
         """The time dimension, read from the stored fact table."""
@@ -268,7 +283,8 @@ class Warehouse:
 
         The new plays are matched against the stored ``songs_staging``; fact
         IDs continue after the stored maximum, users and time rows of the new
-        rows are appended. Nothing is de-duplicated against earlier loads.
+        rows are appended, none of them de-duplicated against earlier loads.
+        Songs and artists staged since the last build are appended too.
         Returns the first new fact ID.
         """
         self.stage_events(events)
@@ -276,9 +292,49 @@ class Warehouse:
         first = self.max_songplay_id() + 1
         self.build_songplays(events=typed)
         self.build_users(events=typed)
+        catalog = self.table("songs_staging")
+        self.append("songs", star.songs(catalog).subtract(self.table("songs")))
+        self.append("artists", star.artists(catalog).subtract(self.table("artists")))
         self.append("time", star.time(self.table("songplays").where(F.col("songplay_id") >= first)))
         return first
 
+    def append_late_plays(self, rows: DataFrame) -> int:
+        """Append fact rows found after the build, and the start times that ``time`` lacks; returns the first new ID."""
+        first = self.max_songplay_id() + 1
+        self.append("songplays", star.number_songplays(rows.select(*star.FACT_COLUMNS), first))
+        times = star.time(self.table("songplays").where(F.col("songplay_id") >= first))
+        self.append("time", times.join(self.table("time").select("start_time"), "start_time", "left_anti"))
+        return first
+
+    def _replace_rows(self, name: str, rows: DataFrame) -> None:
+        """Rewrite a table in its layout; a stored copy keeps the rows safe until that is done."""
+        copy = unique_name(f"{name}_rewrite")
+        rows.write.saveAsTable(self.table_name(copy))
+        self.append(name, self.table(copy), overwrite=True)
+        self.spark.sql(f"DROP TABLE {self.table_name(copy)}")
+
+    def erase_users(self, user_ids: DataFrame) -> DataFrame:
+        """Erase users (column ``user_id``) from every table that names them.
+
+        Start times that only their plays had leave ``time``. Returns
+        (table_name, rows_before, rows_removed, rows_after) of the seven
+        tables; raises if a row of an erased user is left.
+        """
+        ids = reliable_checkpoint(user_ids.select("user_id").where("user_id IS NOT NULL").distinct())
+        before = snapshot_counts(self.spark, {t.name: self.table(t.name) for t in S.ALL_TABLES})
+        owners = {"events_staging": "userId", "songplays": "user_id", "users": "user_id"}
+        for name, column in owners.items():
+            rows = self.table(name)
+            self._replace_rows(name, rows.join(ids, rows[column] == ids["user_id"], "left_anti"))
+        played = self.table("songplays").select("start_time").distinct()
+        self._replace_rows("time", self.table("time").join(played, "start_time", "left_semi"))
+        for name, column in owners.items():
+            rows = self.table(name)
+            if not rows.join(ids, rows[column] == ids["user_id"], "left_semi").isEmpty():
+                raise RuntimeError(f"{name} still holds rows of erased users")
+        return count_changes(before, self.counts()).select(
+            "table_name", "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"), "rows_after")
+
     def layout(self) -> DataFrame:
         """Bucket and sort columns, bucket count and file count of each table."""
         rows = []
@@ -297,12 +353,16 @@ class Warehouse:
         self.stage_events(events)
         self.stage_songs(catalog)
 
-    def build(self) -> None:
-        """Append songplays, users, songs, artists and time, in that order."""
-        self.build_songplays()
-        self.build_users()
-        self.build_songs()
-        self.build_artists()
+    def build(self, set_aside: bool = False) -> None:
+        """Append songplays, users, songs, artists and time, in that order.
+
+        A row that breaks a write rule fails the build, or goes to
+        ``star_quarantine`` with ``set_aside``.
+        """
+        self.build_songplays(set_aside=set_aside)
+        self.build_users(set_aside=set_aside)
+        self.build_songs(set_aside=set_aside)
+        self.build_artists(set_aside=set_aside)
         self.build_time()
 
     def load(self, events: DataFrame, catalog: DataFrame) -> None:
@@ -310,6 +370,18 @@ class Warehouse:
         self.stage(events, catalog)
         self.build()
 
+    def load_folders(self, logs: str, mapping: str, catalog_lines: str | None = None, catalog_files: str | None = None) -> None:
+        """Load folders of raw JSON and build the star, setting bad records and rows aside.
+
+        ``logs`` and ``catalog_lines`` hold one record a line, ``catalog_files``
+        one a file; ``mapping`` is the log's mapping file.
+        """
+        self.load_log_json(json_folders.log_records(self.spark, logs), json_folders.mapping_file(self.spark, mapping), strict=False)
+        for folder, whole_files in ((catalog_lines, False), (catalog_files, True)):
+            if folder:
+                self.load_song_json(json_folders.json_records(self.spark, folder, whole_files), strict=False)
+        self.build(set_aside=True)
+
     # ------------------------------------------------------------ full refresh
     def committed_steps(self, run_id: str) -> set[str]:
         rows = self.table(STEP_LOG).where(F.col("run_id") == run_id).select("step").distinct().collect()
@@ -354,6 +426,4 @@ class Warehouse:
     # ----------------------------------------------------------------- reports
     def counts(self, tables: tuple[S.TableSpec, ...] = S.ALL_TABLES) -> DataFrame:
         """(table_name, row_count) of the given tables, one row each."""
-        from playmart.plans.reports import table_counts
-
         return table_counts({spec.name: self.table(spec.name) for spec in tables})

@@ -168,10 +168,15 @@ SONG_QUARANTINE = TableSpec(
     ddl="load_time TIMESTAMP_NTZ, file_path STRING, raw_record STRING, reasons ARRAY<STRING>",
 )
 
+STAR_QUARANTINE = TableSpec(
+    name="star_quarantine",
+    ddl="load_time TIMESTAMP_NTZ, table_name STRING, rules ARRAY<STRING>, row_json STRING",
+)
+
 # Staging tables first, then the star in build order.
 STAGING_TABLES = (EVENTS_STAGING, SONGS_STAGING)
 STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 ALL_TABLES = STAGING_TABLES + STAR_TABLES
-SIDE_TABLES = (LOAD_ERRORS, LOG_QUARANTINE, SONG_QUARANTINE)
+SIDE_TABLES = (LOAD_ERRORS, LOG_QUARANTINE, SONG_QUARANTINE, STAR_QUARANTINE)
 
 SPECS = {spec.name: spec for spec in ALL_TABLES + SIDE_TABLES}

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-INPUT_TABLES = ("listen_events", "log_lines", "song_catalog", "song_files", "log_jsonpaths")
+INPUT_TABLES = ("listen_events", "log_lines", "song_catalog", "song_files", "song_deliveries", "log_jsonpaths")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,6 +36,11 @@ def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "song_files")
 
 
+def song_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw catalog files in dated batches: batch_date, file_path, content."""
+    return read_table(spark, data_dir, "song_deliveries")
+
+
 def log_jsonpaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's field mapping: position, path."""
     return read_table(spark, data_dir, "log_jsonpaths")
