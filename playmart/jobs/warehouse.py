@@ -221,7 +221,7 @@ def table_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = refreshed_warehouse(spark, data_dir)
     names = [t.name for t in S.ALL_TABLES]
     order = {t.name: t.columns for t in S.ALL_TABLES}
-    return reports.previews_as_rows({n: wh.table(n) for n in names}, 5, order)
+    return reports.readable_previews(spark, names, wh.table, 5, order)
 
 
 # A sample analysis batch over the star, run by ``user_sql_batch``.

@@ -10,6 +10,8 @@ key), an aggregate with partial aggregation, instead of a window per group.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -152,26 +154,32 @@ def top_songs_named(fact: DataFrame, songs: DataFrame, artists: DataFrame, k: in
             .select("rank", "song_id", "play_count", "title", "artist_id", "artist_name"))
 
 
-def approx_distinct_listeners(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per song: a HyperLogLog++ estimate of distinct listeners and the exact play count."""
+def approx_distinct_listeners(fact: DataFrame, lg_buckets: int = 14) -> DataFrame:
+    """Per song: an estimate of distinct listeners and the exact play count.
+
+    A HyperLogLog sketch grows with a song's listeners up to its full size of
+    ``2 ** lg_buckets`` bytes, so songs with few listeners stay cheap. At 14 its
+    standard error is 0.8 percent, so that an error of 5 percent is out of the
+    question however many songs there are.
+    """
     rows = fact.where(F.col("song_id").isNotNull() & F.col("user_id").isNotNull())
     return rows.groupBy("song_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("listeners_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(lg_buckets))).cast("double").alias("listeners_estimate"),
         _count().alias("plays"))
 
 
 def heavy_hitter_songs(fact: DataFrame, share: float = 0.01) -> DataFrame:
-    """Songs with at least ``share`` of all plays.
+    """Songs with about ``share`` of all plays or more, from one pass in bounded memory.
 
-    Per-song counts are a partial-then-final aggregate (bounded memory per
-    task, spilling if needed); the threshold needs only the total, one scalar.
-    The counts are exact, well inside the allowed error.
+    A frequent-items sketch tracks ``100 / share`` songs, which bounds the error
+    of a count to less than a tenth of ``share``. Songs count from 0.85 times ``share`` on:
+    none above it can be missing, and none below half of it gets in.
     """
-    rows = fact.where(F.col("song_id").isNotNull())
-    counts = rows.groupBy("song_id").agg(_count().alias("_n"))
-    total = rows.count()
-    return counts.where(F.col("_n") >= F.lit(share * total)).select(
-        "song_id", F.col("_n").cast("double").alias("plays_estimate"))
+    top = fact.where(F.col("song_id").isNotNull()).agg(
+        F.expr(f"approx_top_k(song_id, {math.ceil(2 / share)}, {math.ceil(100 / share)})").alias("_top"), _count().alias("_plays"))
+    return top.select(F.explode("_top").alias("_song"), "_plays").where(
+        F.col("_song.count") >= F.lit(0.85 * share) * F.col("_plays")
+    ).select(F.col("_song.item").alias("song_id"), F.col("_song.count").cast("double").alias("plays_estimate"))
 
 
 # Reference SQL (DuckDB dialect) over ``listen_events`` and ``song_catalog``;

@@ -9,8 +9,10 @@ after the load.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,6 +83,23 @@ def previews_as_rows(tables: dict[str, DataFrame], n: int | dict[str, int] = 5,
     return reduce(DataFrame.unionByName, parts)
 
 
+def readable_previews(spark: SparkSession, names: list[str], open_table: Callable[[str], DataFrame],
+                      n: int | dict[str, int] = 5, order_by: dict[str, list[str]] | None = None) -> DataFrame:
+    """Previews that go on after a table that cannot be read: (table_name, row_no, row_json, error).
+
+    Each table is opened and previewed by itself, and only the rows shown are
+    collected. A failing table gives one row with its error.
+    """
+    rows = []
+    for name in names:
+        try:
+            shown = previews_as_rows({name: open_table(name)}, n, order_by)
+            rows += [(r["table_name"], r["row_no"], r["row_json"], None) for r in shown.collect()]
+        except PySparkException as failure:
+            rows.append((name, None, None, str(failure)))
+    return spark.createDataFrame(rows, "table_name string, row_no int, row_json string, error string")
+
+
 def latest_load_error(load_errors: DataFrame, table_name: str | None = None) -> DataFrame:
     """The error with the greatest load time (a top-1, not a sort of the table)."""
     errors = load_errors if table_name is None else load_errors.where(F.col("table_name") == table_name)

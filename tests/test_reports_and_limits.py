@@ -36,3 +36,11 @@ def test_a_user_who_played_nearly_all_songs_gets_the_others(spark):
     fact = spark.createDataFrame(plays, "user_id int, song_id string")
     got = models.song_recommendations(fact, k=10).where("user_id = 1").collect()
     assert sorted(r.song_id for r in got) == [f"S{i:03}" for i in range(140, 150)]
+
+
+def test_previews_go_on_after_a_table_that_cannot_be_read(spark):
+    tables = {"good": spark.range(2).toDF("i"), "failing": spark.range(1).selectExpr("raise_error('broken file') AS i")}
+    open_table = lambda name: tables[name] if name in tables else spark.table(name)
+    rows = reports.readable_previews(spark, ["absent", "failing", "good"], open_table, order_by={"good": ["i"]}).collect()
+    assert [(r.table_name, r.row_no) for r in rows] == [("absent", None), ("failing", None), ("good", 1), ("good", 2)]
+    assert "absent" in rows[0].error and "broken file" in rows[1].error and rows[2].error is None
