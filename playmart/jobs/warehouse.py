@@ -15,16 +15,32 @@ from playmart.session import scratch_path, unique_name
 from playmart.sources import tables
 
 
+_job_databases: set[str] = set()
+
+
+def new_database() -> str:
+    """The name of a database for one job, remembered for :func:`release`."""
+    name = unique_name("playmart")
+    _job_databases.add(name)
+    return name
+
+
+def release(spark: SparkSession) -> None:
+    """Drop the databases that this process's jobs made, once their results are no longer needed."""
+    while _job_databases:
+        spark.sql(f"DROP DATABASE IF EXISTS `{_job_databases.pop()}` CASCADE")
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """A warehouse in a database of its own, so runs never share tables."""
-    wh = Warehouse(spark, unique_name("playmart"))
+    wh = Warehouse(spark, new_database())
     wh.reset()
     return wh
 
 
 def new_merged_table(spark: SparkSession, name: str, ddl: str) -> MergedTable:
     """An empty table for merges, in a database of its own."""
-    database = unique_name("playmart")
+    database = new_database()
     spark.sql(f"CREATE DATABASE `{database}`")
     return MergedTable(spark, database, name, ddl)
 
@@ -92,7 +108,7 @@ def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refreshed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     events, catalog = _inputs(spark, data_dir)
-    wh = Warehouse(spark, unique_name("playmart"))
+    wh = Warehouse(spark, new_database())
     wh.full_refresh(events, catalog)
     return wh
 
@@ -128,7 +144,7 @@ def rerun_without_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full refresh stopped after the songs build, then resumed to the end."""
     events, catalog = _inputs(spark, data_dir)
-    wh = Warehouse(spark, unique_name("playmart"))
+    wh = Warehouse(spark, new_database())
     run_id = wh.full_refresh(events, catalog, stop_after="songs")
     wh.full_refresh(events, catalog, run_id=run_id)
     return wh.counts()
@@ -150,7 +166,7 @@ def append_day_file(spark: SparkSession, data_dir: str, day: str = APPEND_DAY) -
     """
     events, catalog = _inputs(spark, data_dir)
     when = file_date(F.col("source_file"))
-    wh = Warehouse(spark, unique_name("playmart"))
+    wh = Warehouse(spark, new_database())
     wh.full_refresh(events.where(when < F.lit(day).cast("date")), catalog)
     first_new = wh.append_log(events.where(when == F.lit(day).cast("date")))
     return wh.table("songplays").where(F.col("songplay_id") >= first_new)

@@ -81,6 +81,7 @@ def _ntz(value: dt.datetime):
 # Bucket count of the song_id-bucketed tables unless a warehouse sets its own;
 # size it so one bucket of the fact stays a comfortable task at the data's scale.
 DEFAULT_BUCKETS = 32
+FILES_PER_BUCKET = 8
 
 
 class Warehouse:
@@ -150,15 +151,19 @@ class Warehouse:
     def append(self, name: str, df: DataFrame, overwrite: bool = False) -> None:
         """Insert rows into a table by column position, checking its write rules.
 
-        Bucketed tables are written as they come: each task writes its rows of
-        every bucket, so a hot key never gathers in one task. Other sorted
+        The rows of a bucket are brought to at most ``FILES_PER_BUCKET`` tasks,
+        spread by their content: each writes one file, and a hot key is shared
+        by all of its bucket's tasks. Other sorted
         tables are range-partitioned on the sort key (range count sized by
         adaptive execution) and sorted within partitions, which keeps their
         files ordered and their sizes balanced.
         """
         spec = S.SPECS[name]
         out = self._checked(spec, df)
-        if spec.bucket_key is None and spec.sort_key is not None:
+        if spec.bucket_key is not None:
+            bucket = F.pmod(F.hash(spec.bucket_key), F.lit(self.buckets))
+            out = out.repartition(bucket, F.pmod(F.xxhash64(*spec.columns), F.lit(FILES_PER_BUCKET)))
+        elif spec.sort_key is not None:
             key = F.col(spec.sort_key).asc_nulls_first()
             out = out.repartitionByRange(key).sortWithinPartitions(key)
         out.write.insertInto(self.table_name(name), overwrite=overwrite)

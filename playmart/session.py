@@ -3,9 +3,11 @@
 Jobs that must cut a long lineage, or must store progress that survives the
 loss of an executor, write into the folder the cluster names in
 ``spark.checkpoint.dir`` (the reliable checkpoint directory). When a session
-has none set, as in a local test session, a folder under the session's
-warehouse directory is used, which is the other location every executor can
-reach.
+has none set, a folder under the session's warehouse directory is used, unless
+that is a machine's own folder while the executors run on others.
+
+Checkpoints that are no longer used are deleted by Spark itself if the session
+starts with ``spark.cleaner.referenceTracking.cleanCheckpoints=true``.
 """
 
 from __future__ import annotations
@@ -20,21 +22,28 @@ def warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """A folder that every executor reaches; raises on a cluster that names none."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    warehouse = warehouse_dir(spark)
+    machine_local = warehouse.startswith(("/", "file:"))
+    if machine_local and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{warehouse}/_scratch"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the reliable checkpoint folder, choosing one only if unset."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    chosen = configured or f"{warehouse_dir(spark)}/_checkpoints"
-    spark.sparkContext.setCheckpointDir(chosen)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name under the shared scratch area."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_dir(spark)}/_scratch"
-    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def unique_name(prefix: str) -> str:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixtures import GOLDEN_CATALOG, GOLDEN_LOG, catalog_frame, log_frame
 from helpers import rows_of
 from playmart import schemas as S
+from playmart.jobs import warehouse
 from playmart.jobs.warehouse import export_fact_by_month, new_warehouse
 from playmart.operators import activity, catalog, ordered, star
 
@@ -78,3 +80,23 @@ def test_artists_are_grouped_through_chains_of_names(spark):
     rows = spark.createDataFrame(names, "artist_id string, artist_name string")
     assert rows_of(catalog.artist_identity_groups(rows)) == [
         ("A", "A", 3), ("B", "A", 3), ("C", "A", 3), ("D", "D", 1), ("E", "E", 1), ("F", "F", 1)]
+
+
+def test_released_jobs_leave_no_database(spark, sf0001):
+    job = warehouse.build_users(spark, sf0001)
+    assert job.count() > 0
+    warehouse.release(spark)
+    assert not [d.name for d in spark.catalog.listDatabases("playmart_*")]
+
+
+def test_a_hot_song_is_written_by_several_tasks(spark):
+    wh = new_warehouse(spark)
+    row = (1, "AR1", None, None, None, "Hot", "SO1", "Hit", 10.0, 2020)
+    # Spark joins small partitions, which would hide how the rows are spread.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        wh.stage_songs(catalog_frame(spark, [row]).crossJoin(spark.range(400)).withColumn("year", F.col("id").cast("int")))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = wh.table("songs_staging").groupBy(F.input_file_name()).count().count()
+    assert wh.table("songs_staging").count() == 400 and 1 < files <= 8
