@@ -9,7 +9,7 @@ import pytest
 from fixtures import log_frame, log_row
 from helpers import rows_of
 from playmart.jobs.warehouse import new_merged_table
-from playmart.operators import activity, deliveries
+from playmart.operators import activity, deliveries, staging, star
 
 # Made-up events: user 1 upgrades, returns and upgrades again; user 2 stays; user 3 comes late.
 EVENTS = [
@@ -80,3 +80,16 @@ def test_catalog_growth_counts_first_sightings(spark):
     dates = spark.createDataFrame([(day(n),) for n in (1, 2, 3, 4, 5, 5)], "batch_date date")
     assert rows_of(deliveries.catalog_growth_daily(dates, records)) == [
         (day(1), 2, 1, 2, 1), (day(2), 0, 0, 2, 1), (day(3), 1, 2, 3, 3), (day(4), 0, 1, 3, 4), (day(5), 0, 0, 3, 4)]
+
+
+def test_late_matches_and_timely_ones_make_the_whole_fact(spark):
+    # Made-up catalog: the song comes before the first play, is sent again, and gains a second id after both plays.
+    nov = [dt.date(2018, 11, n) for n in (1, 5, 9)]
+    records = spark.createDataFrame(
+        [(nov[0], "S1", "Alpha", "AR1", 2000, 1.0, "Nova"), (nov[1], "S1", "Alpha", "AR1", 2001, 1.0, "Nova"), (nov[2], "S2", "Alpha", "AR1", 0, 1.0, "Nova")],
+        RECORD_SCHEMA)
+    events = staging.typed_events(log_frame(spark, [
+        log_row("NextSong", "Nova", "Alpha", "1", "free", 10, ts) for ts in (1541289600100, 1541289600900, 1541462399999)]))
+    rows = deliveries.dated_songplay_rows(events, records)
+    assert rows_of(rows.select(*star.FACT_COLUMNS)) == rows_of(star.songplay_rows(events, records))
+    assert rows_of(rows.select("song_id", "known_on")) == [("S1", nov[0]), ("S1", nov[0]), ("S2", nov[2]), ("S2", nov[2])]
