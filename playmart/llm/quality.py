@@ -26,12 +26,12 @@ WINDOW = 5
 #: Share of each group that the estimate rests on.
 SHARE = 0.75
 STEPS = 4
-#: Squared distance beyond which a text is an outlier, far outside what a normal group of any size has.
-LIMIT = 100.0
+#: Squared distance beyond which a text is an outlier: what one in 10**12 normal texts exceeds, by the chi-squared distribution with a degree of freedom for each axis.
+LIMIT = 65.24
 #: Groups of fewer texts give no estimate, so nothing in them is an outlier.
 LEAST_TEXTS = 50
 #: The transformed statistics, each with the least spread it counts with, so that texts which all agree in one don't make it a rule.
-AXES = {"log_words": 0.5, "word_length": 0.1, "symbols": 0.5, "copied_lines": 0.5, "repeats": 0.5}
+AXES = {"log_words": 0.5, "word_length": 0.1, "symbols": 0.2, "copied_lines": 0.5, "repeats": 0.5}
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
