@@ -1,14 +1,15 @@
 """Quality rules for whole texts: fixed limits, then robust outliers.
 
 A text fails outright if it is very short or repeats itself too much. The
-others are judged among texts of their language and source: their statistics
-are transformed to be roughly normal, and the minimum covariance determinant
-finds the centre and spread of the tightest ``SHARE`` of each group. A text
-whose Mahalanobis distance from that centre is beyond ``LIMIT`` is rejected.
+others are judged among texts of their language and source, or, where these are
+few, of their language, or else among all texts: their statistics are
+transformed to be roughly normal, and the minimum covariance determinant finds
+the centre and spread of the tightest ``SHARE`` of each such pool. A text whose
+Mahalanobis distance from that centre is beyond ``LIMIT`` is rejected.
 
 All of it is built-in column functions. Statistics of a text come from its own
-arrays of words; the estimates come from grouped sums, so a group of any size
-is summed where its rows lie and only one row per task and group moves.
+arrays of words; the estimates come from grouped sums, so a pool of any size
+is summed where its rows lie and only one row per task and pool moves.
 """
 
 from __future__ import annotations
@@ -23,13 +24,15 @@ from playmart.session import reliable_checkpoint
 SPACE = "\t\n\x0b\x0c\r "
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
-#: Share of each group that the estimate rests on.
+#: Share of each pool that the estimate rests on.
 SHARE = 0.75
 STEPS = 4
 #: Squared distance beyond which a text is an outlier: what one in 10**12 normal texts exceeds, by the chi-squared distribution with a degree of freedom for each axis.
 LIMIT = 65.24
-#: Groups of fewer texts give no estimate, so nothing in them is an outlier.
+#: Groups of fewer texts are judged by the next larger pool that they belong to.
 LEAST_TEXTS = 50
+#: Parts that the rows of a larger pool are dealt over wherever they meet its estimate.
+PARTS = 64
 #: The transformed statistics, each with the least spread it counts with, so that texts which all agree in one don't make it a rule.
 AXES = {"log_words": 0.5, "word_length": 0.1, "symbols": 0.2, "copied_lines": 0.5, "repeats": 0.5}
 
@@ -103,10 +106,10 @@ def statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def whitened(centre: DataFrame, axes: dict[str, float]) -> DataFrame:
-    """Add to each group's covariance ``c_*`` the matrix ``w_*`` that makes its rows uncorrelated with unit spread.
+    """Add to each pool's covariance ``c_*`` the matrix ``w_*`` that makes its rows uncorrelated with unit spread.
 
     That is the inverse of the covariance's Cholesky factor, worked out one
-    entry at a time on the table of groups.
+    entry at a time on the table of pools.
     """
     zero = F.lit(0.0)
     for i, least in enumerate(axes.values()):
@@ -118,50 +121,76 @@ def whitened(centre: DataFrame, axes: dict[str, float]) -> DataFrame:
             ahead = sum((F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}") for k in range(j, i)), zero)
             centre = centre.withColumn(f"w_{i}_{j}", ((F.lit(1.0) if i == j else zero) - ahead) / F.col(f"l_{i}_{i}"))
     means = [f"m_{i}" for i in range(len(axes))]
-    return reliable_checkpoint(centre.select("group", *means, *[c for c in centre.columns if c.startswith("w_")]))
+    return reliable_checkpoint(centre.select("pool", *means, *[c for c in centre.columns if c.startswith("w_")]))
 
 
 def distance(axes: dict[str, float]) -> Column:
-    """Squared Mahalanobis distance of a row from its group's centre."""
+    """Squared Mahalanobis distance of a row from its pool's centre."""
     off = [F.col(axis) - F.col(f"m_{i}") for i, axis in enumerate(axes)]
     return sum((F.pow(sum((F.col(f"w_{i}_{j}") * off[j] for j in range(i + 1)), F.lit(0.0)), F.lit(2.0)) for i in range(len(axes))), F.lit(0.0))
 
 
 def estimate(rows: DataFrame, axes: list[str]) -> DataFrame:
-    """Centre and covariance of each group's rows."""
+    """Centre and covariance of each pool's rows."""
     pairs = [(i, j) for i in range(len(axes)) for j in range(i, len(axes))]
-    return rows.groupBy("group").agg(
+    return rows.groupBy("pool").agg(
         *[F.avg(a).alias(f"m_{i}") for i, a in enumerate(axes)],
         *[F.covar_pop(axes[i], axes[j]).alias(f"c_{i}_{j}") for i, j in pairs],
     )
 
 
+def pools(group: Column, columns: list[str]) -> Column:
+    """The pools that ``group`` belongs to: itself, then with one column less each time, and last all texts."""
+    return F.array(*[
+        F.struct(F.lit(depth).alias("depth"), *[F.when(F.lit(i < depth), group[c]).alias(c) for i, c in enumerate(columns)])
+        for depth in range(len(columns), -1, -1)
+    ])
+
+
+def choose_pools(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``pool`` that judges each group: the smallest one with ``LEAST_TEXTS`` texts, or else all texts."""
+    groups = rows.groupBy("group").agg(F.count("*").alias("texts")).select("group", "texts", F.explode(pools(F.col("group"), columns)).alias("pool"))
+    enough = groups.groupBy("pool").agg(F.sum("texts").alias("held")).where((F.col("held") >= LEAST_TEXTS) | (F.col("pool.depth") == 0))
+    return reliable_checkpoint(groups.join(enough, "pool").groupBy("group").agg(F.max("pool").alias("pool")))
+
+
+def meet(rows: DataFrame, table: DataFrame, finest: int) -> DataFrame:
+    """Join ``rows`` with a table of pools; those of a larger pool than a group meet in ``PARTS`` places."""
+    larger = F.col("pool.depth") < finest
+    part = F.when(larger, F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))).otherwise(F.lit(0)).cast("int")
+    parts = F.sequence(F.lit(0), F.when(larger, F.lit(PARTS - 1)).otherwise(F.lit(0)))
+    return rows.withColumn("part", part).join(table.withColumn("part", F.explode(parts)), ["pool", "part"]).drop("part")
+
+
 def outlier_distances(rows: DataFrame, axes: dict[str, float]) -> DataFrame:
-    """Add ``distance``, squared and robust, to ``rows``; NULL in groups too small to judge.
+    """Add ``distance``, squared and robust, to ``rows``.
 
-    The first estimate is each group's medians and quartile spreads. Every step
-    then keeps the ``SHARE`` of each group that lies nearest and estimates anew,
+    The first estimate is each pool's medians and quartile spreads. Every step
+    then keeps the ``SHARE`` of each pool that lies nearest and estimates anew,
     which never raises the determinant. In the end distances are scaled so that
-    half of a group lies where half of a normal sample would.
+    half of a pool lies where half of a normal sample would.
     """
-    measured = lambda centre: rows.join(centre, "group").withColumn("distance", distance(axes))
-    quartiles = rows.groupBy("group").agg(
-        F.count("*").alias("texts"), *[F.percentile_approx(a, [0.25, 0.5, 0.75], 10000).alias(f"q_{i}") for i, a in enumerate(axes)]
-    ).where(F.col("texts") >= LEAST_TEXTS)
+    columns = rows.schema["group"].dataType.names
+    chosen = choose_pools(rows, columns)
+    members = meet(
+        rows.select("doc_id", *axes, F.explode(pools(F.col("group"), columns)).alias("pool")), chosen.select("pool").distinct(), len(columns)
+    )
+    measured = lambda centre: meet(members, centre, len(columns)).withColumn("distance", distance(axes))
+    quartiles = members.groupBy("pool").agg(*[F.percentile_approx(a, [0.25, 0.5, 0.75], 10000).alias(f"q_{i}") for i, a in enumerate(axes)])
     spread = lambda i: F.pow((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349, F.lit(2.0))
     centre = quartiles.select(
-        "group", *[F.col(f"q_{i}")[1].alias(f"m_{i}") for i in range(len(axes))],
+        "pool", *[F.col(f"q_{i}")[1].alias(f"m_{i}") for i in range(len(axes))],
         *[(spread(i) if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i in range(len(axes)) for j in range(i, len(axes))],
     )
     for _ in range(STEPS):
         near = measured(whitened(centre, axes))
-        reach = near.groupBy("group").agg(F.percentile_approx("distance", SHARE, 10000).alias("reach"))
-        centre = estimate(near.join(reach, "group").where("distance <= reach"), list(axes))
+        reach = near.groupBy("pool").agg(F.percentile_approx("distance", SHARE, 10000).alias("reach"))
+        centre = estimate(meet(near, reach, len(columns)).where("distance <= reach"), list(axes))
     centre = whitened(centre, axes)
     # About the median of a chi-squared variable with as many degrees of freedom as there are axes.
     usual = len(axes) * (1 - 2 / (9 * len(axes))) ** 3
-    scale = measured(centre).groupBy("group").agg((F.percentile_approx("distance", 0.5, 10000) / usual).alias("scale"))
-    judged = rows.join(centre.join(scale, "group"), "group", "left")
+    scale = measured(centre).groupBy("pool").agg((F.percentile_approx("distance", 0.5, 10000) / usual).alias("scale"))
+    judged = meet(rows.join(chosen, "group"), centre.join(scale, "pool"), len(columns))
     return judged.withColumn("distance", distance(axes) / F.greatest("scale", F.lit(1.0))).select(*rows.columns, "distance")
 
 
@@ -170,8 +199,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group
 
     Returns one row per input row, repeated rows included: ``doc_id``, the
     counts of :func:`statistics`, ``base_failed`` (under 10 words, or over a
-    fifth of them repeated), ``distance`` and ``kept``. NULL languages and
-    sources form groups of their own.
+    fifth of them repeated), ``distance`` (NULL if that failed) and ``kept``.
+    NULL languages and sources form groups of their own.
     """
     counted = reliable_checkpoint(statistics(docs, id_col, text_col, group_cols))
     rate = lambda count: F.log1p(100 * F.col(count) / F.greatest("n_words", F.lit(1)))
@@ -184,5 +213,5 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group
     failed = rows.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     return sound.unionByName(failed).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= LIMIT)).alias("kept"), "distance",
+        (~F.col("base_failed") & F.coalesce(F.col("distance") <= LIMIT, F.lit(False))).alias("kept"), "distance",
     )
