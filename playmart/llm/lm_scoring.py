@@ -5,8 +5,9 @@ before it: frequent ids have a class of their own, the others share classes by
 frequency. Within a class an id has its share of the training documents, all of
 which are counted. One attention head looks back over ``CONTEXT`` ids; what it
 gathers from each of them is a distribution over the next class, so the result
-needs no further normalising. It is trained in numpy on a bounded sample. To
-score a text, overlapping windows are stacked and run together under a causal
+needs no further normalising. These distributions count every pair of ids in all
+training documents; what to attend to is learned in numpy from a sample that
+grows with their number. To score a text, overlapping windows are stacked and run together under a causal
 mask, and each id counts in the one window that sees most of what precedes it.
 
 A plain word-frequency score of the same texts comes along as a baseline.
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ from pyspark.sql import types as T
 from playmart.llm.batches import bounded
 from playmart.llm.bpe import Encoder
 from playmart.llm.language import fold, outside_fold
-from playmart.session import reliable_checkpoint
+from playmart.session import reliable_checkpoint, scratch_path
 
 CONTEXT = 16
 #: Ids that each window after a text's first adds.
@@ -114,18 +116,52 @@ def chances(model: Model, seen: np.ndarray, target: np.ndarray) -> np.ndarray:
     return said / total
 
 
-def train(segments: np.ndarray, class_of: np.ndarray, share: np.ndarray, prior: np.ndarray, epochs: int = 2, batch: int = 256, most: int = 40_000, rate: float = 0.02, seed: int = 3) -> Model:
+def count_pairs(classes: np.ndarray) -> np.ndarray:
+    """How often each class stands 2 to ``CONTEXT`` places after each other one, and right after it.
+
+    Between texts, ``CONTEXT`` places hold ``CLASSES``, which is no class.
+    """
+    wide = CLASSES + 1
+    pairs = np.zeros((2, wide * wide), np.int64)
+    for distance in range(1, CONTEXT + 1):
+        pairs[int(distance == 1)] += np.bincount(classes[:-distance] * wide + classes[distance:], minlength=wide * wide)
+    return pairs.reshape(2, wide, wide)[:, :CLASSES, :CLASSES]
+
+
+def count_all_pairs(docs: DataFrame, class_of: np.ndarray) -> np.ndarray:
+    """:func:`count_pairs` over the ``ids`` of all ``docs``; each task sends one sum for each pair it saw."""
+    end = class_of[-1]
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, CLASSES, CLASSES), np.int64)
+        between = np.r_[end, np.full(CONTEXT, CLASSES), end]
+        for batch in bounded(batches, "ids"):
+            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), np.int32)
+            ends = np.cumsum(pc.binary_length(batch.column("ids")).to_numpy() // 4)
+            inner = np.insert(class_of[ids], np.repeat(ends[:-1], len(between)), np.tile(between, len(ends) - 1))
+            total += count_pairs(np.r_[end, inner, end])
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total.ravel()[seen])], names=["pair", "count"])
+
+    # Few tasks for each core, as each may send all pairs.
+    tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
+    found = docs.select("ids").coalesce(tasks).mapInArrow(count, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
+    pairs = np.zeros(2 * CLASSES**2, np.int64)
+    pairs[found["pair"].to_numpy()] = found["count"].to_numpy()
+    return pairs.reshape(2, CLASSES, CLASSES)
+
+
+def train(segments: np.ndarray, class_of: np.ndarray, share: np.ndarray, prior: np.ndarray, pairs: np.ndarray | None = None, epochs: int = 2, batch: int = 256, most: int = 40_000, rate: float = 0.02, seed: int = 3) -> Model:
     """Fit the model to rows of classes.
 
-    The distributions are smoothed counts of the whole sample; what to attend
-    to is learned from up to ``most`` windows of it with Adam.
+    The distributions are smoothed ``pairs``, or those of the rows if none are
+    given; what to attend to is learned from up to ``most`` windows with Adam.
     """
     random = np.random.default_rng(seed)
-    values = np.empty((2, CLASSES, CLASSES), np.float32)
-    for near, distances in ((0, range(2, CONTEXT + 1)), (1, [1])):
-        pairs = sum(np.bincount((segments[:, :-d].astype(np.int64) * CLASSES + segments[:, d:]).ravel(), minlength=CLASSES**2) for d in distances)
-        counts = pairs.reshape(CLASSES, CLASSES) + 20 * prior
-        values[near] = counts / counts.sum(axis=1, keepdims=True)
+    if pairs is None:
+        pairs = count_pairs(np.pad(segments.astype(np.int64), ((0, 0), (0, CONTEXT)), constant_values=CLASSES).ravel())
+    counts = pairs + 20 * prior
+    values = (counts / counts.sum(axis=2, keepdims=True)).astype(np.float32)
     windows = np.lib.stride_tricks.sliding_window_view(segments, CONTEXT + 1, axis=1)[:, ::CONTEXT].reshape(-1, CONTEXT + 1).astype(np.int64)
     windows = windows[random.permutation(len(windows))[:most]]
     weights = [random.normal(0, 0.1, shape) for shape in ((CLASSES, DEPTH), (CLASSES, DEPTH), (CONTEXT,))]
@@ -189,12 +225,18 @@ def id_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return class_of, np.log10(weight / by_class[class_of]).astype(np.float32), by_class / by_class.sum()
 
 
-def learn(docs: DataFrame, counts: DataFrame, ends: int, spec: Broadcast, texts: int = 3000) -> Model:
+def sample_size(texts: int) -> int:
+    """How many of ``texts`` texts teach what to attend to: all of few, and of many a number that grows with its root."""
+    return max(3000, round(5 * texts**0.5))
+
+
+def learn(docs: DataFrame, counts: DataFrame, ends: int, spec: Broadcast) -> Model:
     """Train on the ``ends`` texts of ``docs``.
 
-    Id frequencies follow from ``counts``, the words of all of them. The rest
-    is learned from about ``texts`` texts, drawn by a hash of their id, of which
-    each gives up to ``SEGMENTS`` rows of ``SEGMENT`` classes.
+    Id frequencies follow from ``counts``, the words of all of them, and what
+    comes after what from the ``ids`` of all of them. What to attend to is
+    learned from about :func:`sample_size` texts, drawn by a hash of their id,
+    of which each gives up to ``SEGMENTS`` rows of ``SEGMENT`` classes.
     """
 
     def count_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,22 +255,21 @@ def learn(docs: DataFrame, counts: DataFrame, ends: int, spec: Broadcast, texts:
         ids[row["id"]] = row["count"]
     ids[-1] = ends
     class_of, share, prior = id_classes(ids)
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(min(1.0, texts / max(1, ends)) * (1 << 30)))
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(min(1.0, sample_size(ends) / max(1, ends)) * (1 << 30)))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(spec.value)
         end = class_of[-1]
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "ids"):
             found = []
-            for ids in encoder.encode_words(map(words_of, batch.column("text").to_pylist())):
+            for ids in (np.frombuffer(x, np.int32) for x in batch.column("ids").to_pylist()):
                 line = np.r_[end, class_of[ids], np.full(max(1, SEGMENT - len(ids)), end)].astype(np.int16)
                 last = len(line) - SEGMENT - 1
                 starts = {last * i // (SEGMENTS - 1) for i in range(SEGMENTS)} if last > SEGMENT * SEGMENTS else range(0, last + 1, SEGMENT)
                 found += [line[s : s + SEGMENT + 1].tobytes() for s in sorted(starts)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["classes"])
 
-    rows = sorted(bytes(r["classes"]) for r in drawn.mapInArrow(cut, "classes binary").collect())
-    return train(np.frombuffer(b"".join(rows), np.int16).reshape(-1, SEGMENT + 1), class_of, share, prior)
+    rows = sorted(bytes(r["classes"]) for r in drawn.select("ids").mapInArrow(cut, "classes binary").collect())
+    return train(np.frombuffer(b"".join(rows), np.int16).reshape(-1, SEGMENT + 1), class_of, share, prior, count_all_pairs(docs, class_of), most=40 * sample_size(ends) // 3)
 
 
 def score(docs: DataFrame, tokenizer: str, folds: int = 5, held: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -242,9 +283,19 @@ def score(docs: DataFrame, tokenizer: str, folds: int = 5, held: int = 1, id_col
     and the scores rest on unseen words and untrained weights.
     """
     named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    training = outside_fold(named, folds, held)
     with open(tokenizer, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
+    with_ids = T.StructType([*named.schema.fields, T.StructField("ids", T.BinaryType())])
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(spec.value)
+        for batch in bounded(batches, "text"):
+            ids = encoder.encode_words(map(words_of, batch.column("text").to_pylist()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([np.asarray(x, np.int32).tobytes() for x in ids], pa.binary())], names=with_ids.names)
+
+    named.mapInArrow(encode, with_ids).write.parquet(path := scratch_path(docs.sparkSession, "encoded"))
+    named = docs.sparkSession.read.schema(with_ids).parquet(path)
+    training = outside_fold(named, folds, held)
     counts = reliable_checkpoint(word_counts(training))
     ends = training.count()
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
@@ -259,14 +310,14 @@ def score(docs: DataFrame, tokenizer: str, folds: int = 5, held: int = 1, id_col
     ])
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, (model, frequent) = Encoder(spec.value), sent.value
+        model, frequent = sent.value
         weights = dict(zip(frequent, np.log10(np.fromiter(frequent.values(), float) + 0.5).tolist(), strict=True))
         for batch in bounded(batches, "text"):
             words = [words_of(t) for t in batch.column("text").to_pylist()]
             known = [[*map(weights.get, line)] for line in words]
             rare = [[w for w, weight in zip(line, found, strict=True) if weight is None] for line, found in zip(words, known, strict=True)]
             held = [sum(filter(None, found)) for found in known]
-            scores = log_probabilities(model, encoder.encode_words(words))
+            scores = log_probabilities(model, [np.frombuffer(x, np.int32) for x in batch.column("ids").to_pylist()])
             size = np.fromiter(map(len, words), np.int64)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(size + 1), pa.array(size - np.fromiter(map(len, rare), np.int64)),
