@@ -5,8 +5,9 @@ keys and long hexadecimal runs. A fourth, ``bare``, finds long unlabelled
 tokens that mix capitals, small letters and digits, as issued keys do. Every
 found value is hashed, and the distinct repositories and owners that hold the
 hash are counted over the whole corpus. A value held by ``copied_owners``
-owners or more is a widely copied example; the rest look live. ``bare`` tokens
-count as secrets only where they look live.
+owners or more, or by ``copied_repositories`` repositories or more of however
+few owners, is a widely copied example; the rest look live. ``bare`` tokens count
+as secrets only where they look live.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ SPAN = T.StructType([
     T.StructField("end", T.IntegerType()),
     T.StructField("value", T.LongType()),
 ])
+JUDGED = T.StructType([*SPAN.fields, T.StructField("owners", T.LongType()), T.StructField("repositories", T.LongType())])
 
 
 def find(text: str) -> list[tuple[int, int, int, int]]:
@@ -60,14 +62,15 @@ def written(spans: Column) -> Column:
 
 
 def scan(
-    docs: DataFrame, copied_owners: int = 3, id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, copied_owners: int = 3, copied_repositories: int = 10, id_col: str = "doc_id", text_col: str = "text",
     repository_col: str = "doc_id", owner_col: str = "source",
 ) -> DataFrame:
     """The secrets of every whole text.
 
     Returns one row per input row, repeated rows included: ``doc_id``,
     ``text_hash`` (of the text), ``secrets`` (array of start, kind, end, value
-    in order; code points, end exclusive) and ``copied`` (how many of them are
+    in order; code points, end exclusive; and how many ``owners`` and
+    ``repositories`` hold the value) and ``copied`` (how many of them are
     widely copied examples). A NULL text has none. A NULL repository or owner
     counts as one of its own.
     """
@@ -91,14 +94,14 @@ def scan(
         .groupBy("value", "owner").agg(F.count("one").alias("repositories"))
         .groupBy("value").agg(F.count("repositories").alias("owners"), F.sum("repositories").alias("repositories"))
     )
-    judged = each.join(held, "value").withColumn("example", F.col("owners") >= copied_owners)
+    judged = each.join(held, "value").withColumn("example", (F.col("owners") >= copied_owners) | (F.col("repositories") >= copied_repositories))
     secrets = judged.groupBy("row").agg(
-        F.sort_array(F.collect_list(F.when((F.col("kind") < 3) | ~F.col("example"), F.struct(*SPAN.names)))).alias("secrets"),
+        F.sort_array(F.collect_list(F.when((F.col("kind") < 3) | ~F.col("example"), F.struct(*JUDGED.names)))).alias("secrets"),
         F.count_if(F.col("example") & (F.col("kind") < 3)).alias("copied"),
     )
     return found.join(secrets, "row", "left").select(
         "doc_id", "text_hash",
-        F.coalesce("secrets", F.array().cast(T.ArrayType(SPAN))).alias("secrets"), F.coalesce("copied", F.lit(0)).alias("copied"),
+        F.coalesce("secrets", F.array().cast(T.ArrayType(JUDGED))).alias("secrets"), F.coalesce("copied", F.lit(0)).alias("copied"),
     )
 
 
