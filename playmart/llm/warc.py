@@ -64,15 +64,25 @@ def unchunked(body: bytes) -> bytes:
     return b"".join(parts)
 
 
+def inflated(body: bytes) -> bytes:
+    """All members of a compressed body, up to a damaged one; a body that is not compressed stays."""
+    parts, rest = [], body
+    while rest:
+        member = zlib.decompressobj(47)
+        try:
+            parts.append(member.decompress(rest))
+        except zlib.error:
+            break
+        rest = member.unused_data.lstrip(b"\0")
+    return b"".join(parts) if parts else body
+
+
 def payload(headers: dict[str, str], body: bytes) -> bytes:
     """The payload without transfer and content encoding, as far as it can be undone."""
     if "chunked" in header(headers, "Transfer-Encoding").lower():
         body = unchunked(body)
     if header(headers, "Content-Encoding").lower() in ("gzip", "x-gzip", "deflate"):
-        try:
-            body = zlib.decompressobj(47).decompress(body)
-        except zlib.error:
-            return body
+        return inflated(body)
     return body
 
 

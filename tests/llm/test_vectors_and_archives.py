@@ -37,6 +37,14 @@ def response(http: bytes, kind: str = "response", name: str = "<urn:uuid:1>") ->
     return f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\nWARC-Target-URI: http://example.com/\r\nWARC-Date: 2026-01-01T00:00:00Z\r\nContent-Length: {len(http)}\r\n\r\n".encode() + http + b"\r\n\r\n"
 
 
+def test_all_members_of_a_compressed_body_are_read():
+    headers = {"Content-Encoding": "gzip"}
+    members = gzip.compress(b"one, ") + gzip.compress(b"two, ") + gzip.compress(b"three")
+    assert warc.payload(headers, members) == b"one, two, three"
+    assert warc.payload(headers, members + b"\0\0") == b"one, two, three"
+    assert warc.payload(headers, b"plain") == b"plain"
+
+
 def test_derived_records_refer_to_their_response(spark):
     page = "<html><title>A &amp; B</title><script>var t='</p>';</script><p title='a>b'>Grüße <b>an</b> alle</p><!-- x --><p>Ende".encode("latin-1")
     packed = gzip.compress(page)
