@@ -9,10 +9,15 @@ are the mean over all of its windows, weighted by the bytes they hold.
 To apply it, a filter's response is looked up instead of multiplied out: it is
 a sum of terms that depend on one or two neighbouring bytes each, and those
 terms are tabulated once per task.
+
+The probabilities always add up to one, so they cannot tell that a text is in
+none of the languages. For that, :class:`Usage` compares how usual its sequences
+of letters are in the predicted language with texts that were held out.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -31,6 +36,48 @@ WIDTHS = (2, 3, 4)
 BEYOND = max(WIDTHS) - 1
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
+#: Each byte as it counts in sequences of letters: in lower case, and all that is no letter as 0.
+PLAIN = np.array([b if b >= 128 or chr(b).isalpha() else 0 for b in bytes(range(256)).lower()], np.uint16)
+#: Letters of usual text that each text is taken to hold besides its own, so that a few odd ones don't decide.
+PRIOR_LETTERS = 50
+#: Share of held-out windows that lie below what counts as usual.
+UNUSUAL = 0.005
+
+
+def letter_bins(data: np.ndarray) -> np.ndarray:
+    """For each letter, a 16-bit hash of it with both its neighbours."""
+    plain = np.pad(PLAIN[data], 1)
+    bins = (plain[:-2] << 8 | plain[1:-1]) * np.uint16(40503) + plain[2:] * np.uint16(251)
+    return bins[plain[1:-1] > 0]
+
+
+@dataclass
+class Usage:
+    """How usual sequences of three letters are in each language."""
+
+    weights: np.ndarray  # (languages, 1 << 16): log of each sequence's share
+    usual: np.ndarray  # (languages,): mean weight in held-out windows
+    least: np.ndarray  # (languages,): the least mean that counts as usual
+
+    def mean(self, data: np.ndarray, language: int) -> float:
+        found = self.weights[language][letter_bins(data)]
+        return (found.sum(dtype=float) + PRIOR_LETTERS * self.usual[language]) / (len(found) + PRIOR_LETTERS)
+
+    def fits(self, data: np.ndarray, language: int) -> bool:
+        return self.mean(data, language) >= self.least[language]
+
+
+def learn_usage(windows: np.ndarray, labels: np.ndarray, held: np.ndarray, languages: int) -> Usage:
+    """Count the windows that are not ``held`` and find what is usual in those that are."""
+    usage = Usage(np.empty((languages, 1 << 16), np.float32), np.zeros(languages), np.full(languages, -np.inf))
+    for language in range(languages):
+        own = labels == language
+        counts = np.bincount(letter_bins(np.pad(windows[own & ~held], ((0, 0), (0, 1))).ravel()), minlength=1 << 16) + 0.1
+        usage.weights[language] = np.log(counts / counts.sum())
+        if (own & held).any():
+            usage.usual[language] = usage.weights[language][letter_bins(np.pad(windows[own & held], ((0, 0), (0, 1))).ravel())].mean()
+            usage.least[language] = np.quantile([usage.mean(w, language) for w in windows[own & held]], UNUSUAL, method="lower")
+    return usage
 
 
 @dataclass
@@ -41,6 +88,7 @@ class Model:
     embedding: np.ndarray  # (256, depth)
     filters: list[np.ndarray]  # (width, depth, filters) for each width
     dense: np.ndarray  # (all filters + 1, languages); the last row is the bias
+    usage: Usage | None = None
 
     def features(self, data: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
         """Pooled responses of windows, where each was strongest, and the embedded bytes."""
@@ -156,21 +204,25 @@ def learn(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
-            langs, windows = [], []
+            langs, windows, held = [], [], []
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 raw = text.encode()
                 last = max(0, len(raw) - reach)
                 for start in sorted({last * i // max(1, windows_per_text - 1) for i in range(windows_per_text)}):
                     langs.append(lang)
+                    held.append(zlib.crc32(raw) % 4 == 0)
                     windows.append(raw[start : start + reach].ljust(reach, b"\0"))
-            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(windows, pa.binary())], names=["lang", "bytes"])
+            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(windows, pa.binary()), pa.array(held, pa.bool_())], names=["lang", "bytes", "held"])
 
-    rows = drawn.mapInArrow(cut, "lang string, bytes binary").orderBy("lang", "bytes").collect()
+    rows = drawn.mapInArrow(cut, "lang string, bytes binary, held boolean").orderBy("lang", "bytes", "held").collect()
     if not rows:
         raise ValueError("there is no text with a language to learn from")
     languages = sorted({r["lang"] for r in rows})
     labels = np.array([languages.index(r["lang"]) for r in rows])
-    return train(np.frombuffer(b"".join(bytes(r["bytes"]) for r in rows), np.uint8).reshape(-1, reach), labels, languages)
+    windows = np.frombuffer(b"".join(bytes(r["bytes"]) for r in rows), np.uint8).reshape(-1, reach)
+    model = train(windows, labels, languages)
+    model.usage = learn_usage(windows, labels, np.array([r["held"] for r in rows]), len(languages))
+    return model
 
 
 class Identifier:
@@ -186,6 +238,11 @@ class Identifier:
         found = iter(predict(self.model, self.tables, known) if known else ())
         return [(self.model.languages[(p := next(found)).argmax()], min(1.0, float(p.max()))) if t else (UNKNOWN, 0.0) for t in raw]
 
+    def recognises(self, text: str, language: str) -> bool:
+        """Whether ``text`` is written as texts in ``language`` are."""
+        usage = self.model.usage
+        return usage is None or usage.fits(np.frombuffer(text.encode(), np.uint8), self.model.languages.index(language))
+
 
 def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (its probability) of every whole text.
@@ -207,14 +264,18 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
 
 
 def keep_recognised(docs: DataFrame, model: Model, least: float = 0.3, text_col: str = "text") -> DataFrame:
-    """Drop the rows whose language is unknown or has a probability under ``least``; all columns stay."""
+    """Drop the rows whose text is in no language that ``model`` knows, or in one with a probability under ``least``; all columns stay."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identifier = Identifier(sent.value)
         for batch in bounded(batches, text_col):
-            guesses = identifier.guess(batch.column(text_col))
-            yield batch.filter(pa.array([lang != UNKNOWN and score >= least for lang, score in guesses]))
+            texts = batch.column(text_col)
+            kept = [
+                lang != UNKNOWN and score >= least and identifier.recognises(text, lang)
+                for text, (lang, score) in zip(texts.to_pylist(), identifier.guess(texts), strict=True)
+            ]
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(apply, docs.schema)
 
