@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import bpe, embedding_dedup, language, lm_scoring, mixing, quality, repeated_text, secret_scan, simhash
+from playmart.llm import alignment, bpe, embedding_dedup, language, lm_scoring, mixing, quality, repeated_text, secret_scan, sharding, simhash
 from playmart.sources.tables import read_table
 
 
@@ -57,3 +57,17 @@ def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that occur again, as sizes and a digest."""
     left = repeated_text.without_repeats(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and place of every document, in 16 shards of nearly equal bytes."""
+    docs = read_table(spark, data_dir, "documents").withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
+    return sharding.shard(docs, columns=["doc_id", "text_crc32"]).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document, with a digest of the groups."""
+    aligned = alignment.align_documents(read_table(spark, data_dir, "documents"), alignment.tokenizer_paths())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
