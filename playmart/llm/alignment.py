@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -28,6 +29,10 @@ from playmart.llm.bpe import byte_characters
 from playmart.session import scratch_path
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
+#: How a byte-level BPE splits texts before it merges.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Texts are encoded in parts of this many bytes, as a token takes far more memory inside the libraries than here.
+PART_BYTES = 1 << 18
 #: A pair of ids is one number: the id of the first tokenizer, shifted, and that of the second.
 SHIFT = 32
 
@@ -41,25 +46,40 @@ def tokenizer_paths(folder: str | None = None) -> tuple[str, str]:
 class Side(NamedTuple):
     """One tokenizer: ids of texts, and the bytes of each id."""
 
-    encode: Callable[[list[str]], list[list[int]]]
+    encode: Callable[[list[str]], list[np.ndarray]]
     tokens: list[bytes]
 
 
 def byte_level(spec: bytes) -> Side:
-    """A byte-level BPE of the ``tokenizers`` library, reading a blank before each text."""
+    """A byte-level BPE, given as a ``tokenizers`` JSON file, reading a blank before each text.
+
+    ``tiktoken`` encodes with the same vocabulary several times faster, but its
+    split pattern runs out of stack on very long white space, where the
+    ``tokenizers`` library takes over.
+    """
+    from tiktoken import Encoding
     from tokenizers import Tokenizer
 
+    model = json.loads(spec)["model"]
+    ids, byte_of = model["vocab"], {c: b for b, c in enumerate(byte_characters())}
+    merged = [ids["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if any(i >= j for i, j in zip(merged, merged[1:], strict=False)):
+        raise ValueError("the ids of the vocabulary do not follow the order of its merges")
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in ids.items() if all(c in byte_of for c in token)}
+    tokens = [b""] * (max(ids.values()) + 1)
+    for token, i in ranks.items():
+        tokens[i] = token
     library = Tokenizer.from_str(spec.decode())
     library.encode_special_tokens = True  # their strings in a text are ordinary text
-    byte_of = {c: b for b, c in enumerate(byte_characters())}
-    tokens = [b""] * library.get_vocab_size()
-    for token, i in json.loads(spec)["model"]["vocab"].items():
-        tokens[i] = bytes(map(byte_of.__getitem__, token))
+    fast = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    long_space = re.compile(r"\s{10000}")
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in library.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+    def encode(text: str) -> np.ndarray:
+        if len(text) >= 10000 and long_space.search(text):
+            return np.array(library.encode(text, add_special_tokens=False).ids, np.int32)
+        return fast.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
 
-    return Side(encode, tokens)
+    return Side(lambda texts: [encode(" " + t) for t in texts], tokens)
 
 
 def pieces(model: bytes) -> Side:
@@ -69,7 +89,7 @@ def pieces(model: bytes) -> Side:
     library = SentencePieceProcessor(model_proto=model)
     names = [library.id_to_piece(i) for i in range(library.get_piece_size())]
     tokens = [bytes([int(n[1:-1], 16)]) if library.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
-    return Side(lambda texts: library.encode(texts, num_threads=1), tokens)
+    return Side(lambda texts: [np.array(ids, np.int32) for ids in library.encode(texts, num_threads=1)], tokens)
 
 
 class Aligned(NamedTuple):
@@ -102,21 +122,20 @@ class Aligner:
     def __init__(self, a: Side, b: Side) -> None:
         self.sides = a, b
         self.sizes = [np.fromiter(map(len, side.tokens), np.int64) for side in self.sides]
-        # Each id as text, followed by what can come next: a token of its side, the other side, a group or the end.
-        self.names = [[b"%d%s" % (i, mark) for mark in (b",", b"|", b";", b"")] for side in self.sides for i in range(len(side.tokens))]
-        self.names = [name for names in self.names for name in names]
+        most = max(map(len, self.sizes))
+        # Every id in writing, followed by what can come next: a token of its side, the other side, a group or the end.
+        self.names = np.array([b"%d%s" % (i, mark) for i in range(most) for mark in (b",", b"|", b";", b"")]).view(np.uint8).reshape(4 * most, -1)
 
-    def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    def encode(self, texts: list[str | None]) -> list[list[np.ndarray]]:
         """The ids of each text on both sides; none where a text is empty or a side does not give back its bytes."""
-        found = []
         given = [t or "" for t in texts]
         whole = [b" " + t.encode() for t in given]
-        good = np.array([bool(t) for t in given], bool)
-        for side in self.sides:
-            ids = side.encode(given)
-            good &= [b"".join(map(side.tokens.__getitem__, line)) == text for line, text in zip(ids, whole, strict=True)]
-            found.append([np.array(line, np.int32) for line in ids])
-        return tuple([line if ok else line[:0] for line, ok in zip(side, good, strict=True)] for side in found)
+        found = [side.encode(given) for side in self.sides]
+        good = [
+            len(text) > 1 and all(b"".join(map(side.tokens.__getitem__, ids[n].tolist())) == text for side, ids in zip(self.sides, found, strict=True))
+            for n, text in enumerate(whole)
+        ]
+        return [[line if ok else line[:0] for line, ok in zip(ids, good, strict=True)] for ids in found]
 
     def pairs(self, a: np.ndarray, b: np.ndarray, aligned: Aligned) -> np.ndarray:
         """The ids that each link joins, as one number."""
@@ -124,17 +143,21 @@ class Aligner:
 
     def groups(self, a: np.ndarray, b: np.ndarray, aligned: Aligned, text_ends: np.ndarray) -> list[str]:
         """Each text's groups in writing: ``a1,a2|b1;a3|b2,b3``."""
-        group = np.cumsum(aligned.opens)
-        second = aligned.order >= len(a)
-        written = np.lexsort((second, group))
-        group, second, token = group[written], second[written], aligned.order[written]
-        ids = np.concatenate([a, b + len(self.sides[0].tokens)])[token]
-        mark = np.where(group[1:] != group[:-1], 2, second[1:] != second[:-1])
-        ends = text_ends[text_ends > 0]
-        mark = np.r_[mark, 3]
-        mark[ends - 1] = 3
-        names = list(map(self.names.__getitem__, (ids.astype(np.int64) * 4 + mark).tolist()))
-        return [b"".join(names[i:j]).decode() for i, j in zip([0, *text_ends[:-1].tolist()], text_ends.tolist(), strict=True)]
+        group, second = np.cumsum(aligned.opens) - 1, aligned.order >= len(a)
+        # Inside its group, a token of the first tokenizer comes before all of the second's.
+        of_group = [np.r_[0, np.cumsum(np.bincount(group[side], minlength=len(aligned.groups)))] for side in (~second, second)]
+        ids, mark = np.empty(len(group), np.int64), np.empty(len(group), np.int64)
+        for tokens, side, (own, other), shift in ((a, ~second, of_group, 0), (b, second, of_group[::-1], 1)):
+            groups = group[side]
+            place = np.arange(len(tokens)) + other[groups + shift]
+            ids[place] = tokens
+            last = np.arange(1, len(tokens) + 1) == own[groups + 1]
+            mark[place] = np.where(last, 1 + shift, 0)
+        mark[text_ends[text_ends > 0] - 1] = 3
+        letters = self.names[4 * ids + mark]
+        written = letters[letters > 0].tobytes().decode()
+        ends = np.r_[0, np.cumsum((letters > 0).sum(axis=1))][text_ends].tolist()
+        return [written[i:j] for i, j in zip([0, *ends[:-1]], ends, strict=True)]
 
 
 def align_documents(
@@ -167,7 +190,8 @@ def align_documents(
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = load()
         for batch in bounded(batches, "text", block_bytes):
-            a, b = aligner.encode(batch.column("text").to_pylist())
+            parts = [aligner.encode(part.column("text").to_pylist()) for part in bounded([batch], "text", PART_BYTES)]
+            a, b = (sum(side, []) for side in zip(*parts, strict=True))
             flat = np.concatenate(a), np.concatenate(b)
             aligned = align(*(sizes[ids] for sizes, ids in zip(aligner.sizes, flat, strict=True)))
             pairs, times = np.unique(aligner.pairs(*flat, aligned), return_counts=True)

@@ -13,6 +13,7 @@ or the score too low, so no anchor's pairs are ever held together.
 
 from __future__ import annotations
 
+import math
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -65,6 +66,8 @@ def blocks(rows: DataFrame, most: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array([length], pa.int32()), *values], names=["length", "ids", "labels", "vectors", "bars"])
 
     bars = [] if "bars" in rows.columns else [F.array().cast("array<long>").alias("bars")]
+    # Blocks should be full, as every block of anchors meets every block of rows in a task.
+    rows = rows.coalesce(max(1, math.ceil(rows.count() / most)))
     return rows.select("*", *bars).mapInArrow(pack, "length int, ids binary, labels binary, vectors binary, bars binary")
 
 
@@ -174,7 +177,7 @@ def mine(
     scores = F.sort_array(F.collect_list("score"), asc=False)
     missing = F.array_repeat(F.lit(int(NEVER)), positives)
     bars = chosen.groupBy(F.col("anchor").alias("id")).agg(F.slice(F.concat(scores, missing), 1, positives).alias("bars"))
-    far = compare(blocks(anchors.join(bars, "id"), ANCHORS), packed, within)
+    far = compare(blocks(reliable_checkpoint(anchors.join(bars, "id")), ANCHORS), packed, within)
 
     spark = vectors.sparkSession
     keys = packed_keys(chosen, negative=False).union(packed_keys(far, negative=True))

@@ -22,7 +22,7 @@ def documents(spark, texts):
 def texts():
     rnd = random.Random(9)
     made = [" ".join(rnd.choices(["tokens", "naïve", "漢字", "e", "overlap", "x1"], k=rnd.randint(1, 60))) for _ in range(300)]
-    return [None, "", " ", "\n\n  a", "<|endoftext|> <s> <0x41>", "a▁b", "é \x00 🎉", "long " * 3000, *[made[0]] * 150, *made]
+    return [None, "", " ", "\n\n  a", "<|endoftext|> <s> <0x41>", "a▁b", "é \x00 🎉", "long " * 3000, "wide" + " " * 12000 + "x", *[made[0]] * 150, *made]
 
 
 def test_shards_are_even_and_gapless_and_cut_few_texts(spark, texts):
