@@ -13,6 +13,7 @@ gets back the counts of just these, so that no table of all pairs is broadcast.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.batches import BATCH_BYTES, bounded, list_array
+from playmart.llm.batches import bounded, list_array
 from playmart.llm.bpe import byte_characters
 from playmart.session import scratch_path
 
@@ -161,7 +162,7 @@ class Aligner:
 
 
 def align_documents(
-    docs: DataFrame, tokenizers: tuple[str, str], id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BATCH_BYTES,
+    docs: DataFrame, tokenizers: tuple[str, str], digest: bool = False, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Encode every whole text with two tokenizers and align their tokens.
 
@@ -171,10 +172,10 @@ def align_documents(
     ``n_groups``, ``n_links``, ``n_best`` (links whose pair of ids no other pair
     with the same second id outdoes in the corpus), ``count_sum`` (how often
     the corpus links each link's pair, summed over links) and ``groups``, the
-    ids of either side group by group. A text that is NULL or empty, or that a
-    tokenizer does not reproduce byte for byte, has no tokens: zeros and ''.
-    Texts are worked on in blocks of about ``block_bytes``; a longer one is a
-    block of its own.
+    ids of either side group by group, or with ``digest`` the SHA-256 of that
+    in hexadecimal. A text that is NULL or empty, or that a tokenizer does not
+    reproduce byte for byte, has no tokens: zeros and ''. Texts are worked on in
+    blocks of about ``block_bytes``; a longer one is a block of its own.
     """
     spark = docs.sparkSession
     specs = []
@@ -182,28 +183,35 @@ def align_documents(
         with open(path, "rb") as file:
             specs.append(spark.sparkContext.broadcast(file.read()))
     id_type = docs.schema[id_col].dataType.simpleString()
-
-    def load() -> Aligner:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        return Aligner(byte_level(specs[0].value), pieces(specs[1].value))
+    per_text = ["n_a", "n_b", "n_groups", "n_links"]
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = load()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        aligner = Aligner(byte_level(specs[0].value), pieces(specs[1].value))
         for batch in bounded(batches, "text", block_bytes):
             parts = [aligner.encode(part.column("text").to_pylist()) for part in bounded([batch], "text", PART_BYTES)]
-            a, b = (sum(side, []) for side in zip(*parts, strict=True))
-            flat = np.concatenate(a), np.concatenate(b)
-            aligned = align(*(sizes[ids] for sizes, ids in zip(aligner.sizes, flat, strict=True)))
-            pairs, times = np.unique(aligner.pairs(*flat, aligned), return_counts=True)
-            lengths = [np.fromiter(map(len, side), np.int32) for side in (a, b)]
-            columns = [list_array(x, [len(x)]) for x in (*lengths, *flat, pairs, times)]
-            ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("doc_id"))
-            yield pa.RecordBatch.from_arrays([ids, *columns], names=["doc_ids", "a_sizes", "b_sizes", "a_ids", "b_ids", "pairs", "times"])
+            texts = [sum(side, []) for side in zip(*parts, strict=True)]
+            a, b = map(np.concatenate, texts)
+            sizes = [of[ids] for of, ids in zip(aligner.sizes, (a, b), strict=True)]
+            aligned = align(*sizes)
+            tokens = [np.fromiter(map(len, side), np.int64) for side in texts]
+            text_ends = np.r_[0, np.cumsum(sizes[0])][np.cumsum(tokens[0])]
+            counted = [np.diff(np.searchsorted(starts, text_ends), prepend=0) for starts in (aligned.groups, aligned.starts)]
+            written = aligner.groups(a, b, aligned, np.cumsum(tokens[0] + tokens[1]))
+            if digest:
+                written = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in written]
+            pairs, of_link, times = np.unique(aligner.pairs(a, b, aligned), return_inverse=True, return_counts=True)
+            links = of_link.astype(np.uint16 if len(pairs) <= 1 << 16 else np.uint32)
+            whole = pa.array([0, batch.num_rows], pa.int32())
+            columns = [pa.ListArray.from_arrays(whole, column) for column in (batch.column("doc_id"), pa.array(written, pa.string()))]
+            columns += [list_array(x, [len(x)]) for x in (*tokens, *counted, pairs, times)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array([links.tobytes()])], names=["doc_id", "groups", *per_text, "pairs", "times", "links"])
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    kinds = f"doc_ids array<{id_type}>, a_sizes array<int>, b_sizes array<int>, a_ids array<int>, b_ids array<int>, pairs array<long>, times array<long>"
+    numbers = ", ".join(f"{name} array<long>" for name in (*per_text, "pairs", "times"))
     stored = scratch_path(spark, "aligned-blocks")
-    texts.mapInArrow(encode, kinds).withColumn("block", F.monotonically_increasing_id()).write.parquet(stored)
+    packed = texts.mapInArrow(encode, f"doc_id array<{id_type}>, groups array<string>, {numbers}, links binary")
+    packed.withColumn("block", F.monotonically_increasing_id()).write.parquet(stored)
     blocks = spark.read.parquet(stored)
 
     of_block = blocks.select("block", F.explode(F.arrays_zip("pairs", "times")).alias("of")).select("block", "of.*")
@@ -217,26 +225,17 @@ def align_documents(
         .select("block", "known.total", "known.best")
     )
 
-    def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = load()
+    def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                a_sizes, b_sizes, a, b, known, total, best = (
-                    batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in ("a_sizes", "b_sizes", "a_ids", "b_ids", "pairs", "total", "best")
-                )
-                sizes = [of[ids] for of, ids in zip(aligner.sizes, (a, b), strict=True)]
-                aligned = align(*sizes)
-                of_link = np.searchsorted(known, aligner.pairs(a, b, aligned))
-                text_ends = np.r_[0, np.cumsum(sizes[0])][np.cumsum(a_sizes)]
-                groups, links = np.searchsorted(aligned.groups, text_ends), np.searchsorted(aligned.starts, text_ends)
-                sums = [np.r_[0, np.cumsum(x[of_link], dtype=np.int64)][links] for x in (best, total)]
-                numbers = [a_sizes, b_sizes, *(np.diff(x, prepend=0) for x in (groups, links, *sums))]
-                written = aligner.groups(a, b, aligned, np.cumsum(a_sizes + b_sizes))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_ids")[row].values, *(pa.array(x.astype(np.int64)) for x in numbers), pa.array(written, pa.string())],
-                    names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"],
-                )
-
-    none = [F.coalesce(c, F.array().cast(kind)).alias(c) for c, kind in (("total", "array<long>"), ("best", "array<boolean>"))]
-    whole = blocks.drop("times").join(answers, "block", "left").select("doc_ids", "a_sizes", "b_sizes", "a_ids", "b_ids", "pairs", *none)
-    return whole.mapInArrow(report, f"doc_id {id_type}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
+                doc_ids, groups, *numbers = (batch.column(c)[row].values for c in ("doc_id", "groups", *per_text))
+                sums = [np.zeros(len(doc_ids), np.int64)] * 2
+                if batch.column("total")[row].is_valid:
+                    total, best = (batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in ("total", "best"))
+                    links = np.frombuffer(batch.column("links")[row].as_buffer(), np.uint16 if len(total) <= 1 << 16 else np.uint32)
+                    ends = np.cumsum(numbers[-1].to_numpy())
+                    sums = [np.diff(np.r_[0, np.cumsum(x[links], dtype=np.int64)][ends], prepend=0) for x in (best, total)]
+                yield pa.RecordBatch.from_arrays([doc_ids, *numbers, *map(pa.array, sums), groups], names=["doc_id", *per_text, "n_best", "count_sum", "groups"])
+
+    rated = ", ".join(f"{name} long" for name in (*per_text, "n_best", "count_sum"))
+    return blocks.drop("pairs", "times").join(answers, "block", "left").mapInArrow(rate, f"doc_id {id_type}, {rated}, groups string")

@@ -68,6 +68,5 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers lie over each other in every document, with a digest of the groups."""
-    aligned = alignment.align_documents(read_table(spark, data_dir, "documents"), alignment.tokenizer_paths())
-    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+    aligned = alignment.align_documents(read_table(spark, data_dir, "documents"), alignment.tokenizer_paths(), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
