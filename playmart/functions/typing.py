@@ -58,6 +58,18 @@ def number_text(text: Column) -> Column:
     return F.when(strip_ws(text).rlike(NUMBER), strip_ws(text))
 
 
+def has_fraction(number: Column) -> Column:
+    """Whether a decimal number given as trimmed text has a fraction, however small or long."""
+    mantissa = F.regexp_replace(number, "[eE].*$", "")
+    places = F.length(F.regexp_extract(mantissa, r"\.([0-9]*)$", 1))
+    digits = F.regexp_replace(mantissa, "[^0-9]", "")
+    significant = F.rtrim(digits, F.lit("0"))
+    exponent = F.regexp_extract(number, "[eE](.*)$", 1).try_cast("int")
+    # The last digit that is not 0 stands this many places left of the point.
+    place = exponent - places + F.length(digits) - F.length(significant)
+    return F.when(number.rlike("[eE]"), (significant != "") & (place < 0)).otherwise(number.rlike(FRACTION))
+
+
 def whole_number(text: Column, type_name: str) -> tuple[Column, Column]:
     """Type text as a whole number of ``type_name`` (``int`` or ``bigint``).
 
@@ -68,7 +80,7 @@ def whole_number(text: Column, type_name: str) -> tuple[Column, Column]:
     exact = number_text(text).try_cast(_EXACT)
     good = (
         exact.isNotNull()
-        & ~strip_ws(text).rlike(FRACTION)
+        & ~has_fraction(strip_ws(text))
         & (exact == F.floor(exact))
         & (exact >= F.lit(low).cast(_EXACT))
         & (exact <= F.lit(high).cast(_EXACT))

@@ -55,8 +55,14 @@ class LoadReport:
         """Records loaded: key columns plus the typed staging columns."""
         return json_load.good_records(self.parsed, self.columns, self.keys)
 
+    def faulty(self) -> DataFrame:
+        """Records with an error, with the line of the file that they stand on."""
+        found = self.parsed.where(F.size("errors") > 0)
+        return json_folders.with_line_numbers(found, self.parsed) if "row_at" in self.parsed.columns else found
+
     def errors(self) -> DataFrame:
-        return json_load.record_errors(self.parsed, self.keys)
+        """One row per error, for ``load_errors``."""
+        return json_load.record_errors(self.faulty(), self.keys)
 
 
 class LoadError(RuntimeError):
@@ -232,11 +238,11 @@ class Warehouse:
         parsed = reliable_checkpoint(parsed)
         report = LoadReport(load_time, parsed, keys, columns)
         if strict:
-            count = self._record_errors(table, json_load.record_errors(parsed, keys), load_time)
+            count = self._record_errors(table, report.errors(), load_time)
             if count:
                 raise LoadError(table, load_time, count, report)
         else:
-            bad = json_load.bad_records(parsed, keys).withColumn("load_time", _ntz(load_time))
+            bad = json_load.bad_records(report.faulty(), keys).withColumn("load_time", _ntz(load_time))
             self.append(quarantine, bad)
         self.append(table, report.good().select(*columns))
         return report

@@ -154,13 +154,13 @@ TIME = TableSpec(
 
 LOAD_ERRORS = TableSpec(
     name="load_errors",
-    ddl=("load_time TIMESTAMP_NTZ, table_name STRING, file_path STRING, line_no INT, "
+    ddl=("load_time TIMESTAMP_NTZ, table_name STRING, file_path STRING, line_no BIGINT, "
          "column_name STRING, raw_value STRING, raw_record STRING, reason STRING"),
 )
 
 LOG_QUARANTINE = TableSpec(
     name="events_quarantine",
-    ddl="load_time TIMESTAMP_NTZ, file_path STRING, line_no INT, raw_record STRING, reasons ARRAY<STRING>",
+    ddl="load_time TIMESTAMP_NTZ, file_path STRING, line_no BIGINT, raw_record STRING, reasons ARRAY<STRING>",
 )
 
 SONG_QUARANTINE = TableSpec(

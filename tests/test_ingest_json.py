@@ -6,8 +6,10 @@ The records below are made up for the tests; some are deliberately broken.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart import schemas as S
+from playmart.functions import typing
 from playmart.plans.warehouse import LoadError, Warehouse
 from playmart.session import unique_name
 from playmart.sources import json_load
@@ -114,3 +116,10 @@ def test_catalog_files_follow_the_same_rules(spark):
         [("a.json", '{"year":1}] {"year":2}'), ("b.json", '{"duration":"12d"}')], "file_path string, content string")
     errors = json_load.record_errors(json_load.parse_song_files(files), ["file_path"]).collect()
     assert sorted((r.file_path, r.column_name) for r in errors) == [("a.json", None), ("b.json", "duration")]
+
+
+def test_fractions_written_with_an_exponent_are_no_whole_numbers(spark):
+    texts = {"1e-19": None, "5.0000000000000000001e0": None, "15e-1": None, "1.5E12": 1500000000000, "120e-1": 12, "0.00e-5": 0, "-2.50e+1": -25, "7.0": 7, "7.5": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    value, failed = typing.whole_number(F.col("t"), "bigint")
+    assert {r.t: (r.v, r.f) for r in rows.select("t", value.alias("v"), failed.alias("f")).collect()} == {t: (v, v is None) for t, v in texts.items()}
