@@ -4,8 +4,8 @@
 table's ``NOT NULL`` or ``VARCHAR(n)`` rule would refuse. ``integrity_checks``
 verifies a stored star: dense unique fact IDs, every fact key present in its
 dimension, and time rows matching the fact's start times. Each check is one
-aggregate; key lookups are anti-joins on the distinct dimension keys, which
-Spark broadcasts when they are small and shuffles otherwise.
+aggregate; key lookups are anti-joins of the distinct keys of both sides, so a
+hot key is one row by the time it is moved.
 """
 
 from __future__ import annotations
@@ -56,9 +56,15 @@ def _check(name: str, failures: DataFrame) -> DataFrame:
 
 
 def _missing_keys(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Fact rows whose key the dimension lacks, counted per key before they are moved.
+
+    The key is packed into a struct: grouping a bucketed table by its plain key
+    gives each bucket to one task, and with it all rows of a hot song.
+    """
     keys = dim.select(key).where(F.col(key).isNotNull()).distinct()
-    present = fact.where(F.col(key).isNotNull())
-    return present.join(keys, key, "left_anti").agg(F.count(F.lit(1)).alias("failures"))
+    counts = fact.where(F.col(key).isNotNull()).groupBy(F.struct(key).alias("packed")).agg(F.count(F.lit(1)).alias("rows"))
+    missing = counts.select(f"packed.{key}", "rows").join(keys, key, "left_anti")
+    return missing.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("failures"))
 
 
 def integrity_checks(fact: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame,

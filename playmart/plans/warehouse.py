@@ -318,19 +318,37 @@ class Warehouse:
         return first
 
     def _replace_rows(self, name: str, rows: DataFrame) -> None:
-        """Rewrite a table in its layout; a stored copy keeps the rows safe until that is done."""
-        copy = unique_name(f"{name}_rewrite")
-        rows.write.saveAsTable(self.table_name(copy))
+        """Rewrite a table in its layout; a stored copy keeps the rows safe until that is done.
+
+        The copy gets its final name only once it is whole, so that
+        :meth:`finish_rewrites` can tell it from one whose writing stopped.
+        """
+        part = unique_name(f"{name}_part")
+        rows.write.saveAsTable(self.table_name(part))
+        self.spark.sql(f"ALTER TABLE {self.table_name(part)} RENAME TO {self.table_name(f'{name}_rewrite')}")
+        self._take_rewrite(name)
+
+    def _take_rewrite(self, name: str) -> None:
+        copy = f"{name}_rewrite"
         self.append(name, self.table(copy), overwrite=True)
         self.spark.sql(f"DROP TABLE {self.table_name(copy)}")
 
+    def finish_rewrites(self) -> list[str]:
+        """Finish the rewrites that a stopped run left open, and name their tables."""
+        left = [t.name for t in S.ALL_TABLES if self.spark.catalog.tableExists(self.table_name(f"{t.name}_rewrite"))]
+        for name in left:
+            self._take_rewrite(name)
+        return left
+
     def erase_users(self, user_ids: DataFrame) -> DataFrame:
         """Erase users (column ``user_id``) from every table that names them.
 
         Start times that only their plays had leave ``time``. Returns
         (table_name, rows_before, rows_removed, rows_after) of the seven
-        tables; raises if a row of an erased user is left.
+        tables; raises if a row of an erased user is left. If a run stops
+        half-way, the next one first restores what that was rewriting.
         """
+        self.finish_rewrites()
         ids = reliable_checkpoint(user_ids.select("user_id").where("user_id IS NOT NULL").distinct())
         before = snapshot_counts(self.spark, {t.name: self.table(t.name) for t in S.ALL_TABLES})
         owners = {"events_staging": "userId", "songplays": "user_id", "users": "user_id"}

@@ -33,6 +33,27 @@ def test_erasing_a_user_leaves_all_other_rows(spark, filled):
     assert not spark.catalog.listTables(filled.database, "*rewrite*")
 
 
+def test_an_erasure_stopped_during_a_rewrite_loses_no_row(spark, filled, monkeypatch):
+    kept = {name: rows_of(filled.table(name).where(f"NOT ({column} <=> 1)")) for name, column in (("songplays", "user_id"), ("users", "user_id"), ("events_staging", "userId"))}
+    ids = spark.createDataFrame([(1,)], "user_id int")
+    append = filled.append
+
+    def stop(name, rows, overwrite=False):
+        if overwrite and name == "songplays":
+            append(name, rows.limit(0), overwrite=True)  # the table is emptied, then the run stops
+            raise KeyboardInterrupt
+        append(name, rows, overwrite)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(filled, "append", stop)
+        with pytest.raises(KeyboardInterrupt):
+            filled.erase_users(ids)
+    assert filled.table("songplays").count() == 0
+    filled.erase_users(ids)
+    assert {name: rows_of(filled.table(name)) for name in kept} == kept
+    assert not spark.catalog.listTables(filled.database, "*rewrite*")
+
+
 def test_a_reset_empties_filled_tables(filled):
     filled.reset()
     assert {r.row_count for r in filled.counts().collect()} == {0}

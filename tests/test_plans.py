@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from fixtures import GOLDEN_CATALOG, GOLDEN_LOG, catalog_frame, log_frame
-from playmart.operators import activity, plays, staging, star
+from playmart.operators import activity, constraints, plays, staging, star
 from playmart.plans.warehouse import Warehouse
 from playmart.session import unique_name
 from playmart.sources import tables
@@ -51,3 +51,12 @@ def test_bucketed_fact_to_song_join_needs_no_shuffle(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_integrity_checks_read_no_bucket_in_one_task(spark):
+    wh = Warehouse(spark, unique_name("plans"), buckets=4)
+    wh.full_refresh(log_frame(spark, GOLDEN_LOG), catalog_frame(spark, GOLDEN_CATALOG))
+    checks = constraints.integrity_checks(*map(wh.table, ("songplays", "users", "songs", "artists", "time")))
+    scans = [line for line in plan_of(checks).splitlines() if "FileScan" in line and "songplays" in line]
+    assert scans and not any("SelectedBucketsCount" in line for line in scans)
+    assert {r.failures for r in checks.collect()} == {0}
