@@ -119,6 +119,10 @@ class Model:
         return np.concatenate(first, axis=1).astype(np.float32), np.concatenate(then, axis=1).astype(np.float32)
 
 
+#: Knows no language.
+UNTAUGHT = Model([], np.zeros((256, 1), np.float32), [], np.zeros((1, 0), np.float32))
+
+
 def train(
     windows: np.ndarray, labels: np.ndarray, languages: list[str],
     depth: int = 8, filters: int = 8, epochs: int = 12, batch: int = 128, rate: float = 0.01, seed: int = 5,
@@ -189,15 +193,15 @@ def learn(
 
     About ``texts_per_language`` texts of each language are drawn by a hash of
     their id, and ``windows_per_text`` windows, evenly spread, from each. Rows
-    with no text or language are left out. Raises ``ValueError`` if nothing is
-    left to learn from.
+    with no text or language are left out. If nothing is left to learn from, the
+    model knows no language.
     """
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
         F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
     )
     counts = {r["lang"]: r["count"] for r in labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).groupBy(F.col(lang_col).alias("lang")).count().collect()}
     if not counts:
-        raise ValueError("there is no text with a language to learn from")
+        return UNTAUGHT
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts_per_language / n))])
     drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < shares[F.col("lang")] * F.lit(float(1 << 30)))
     reach = WINDOW + BEYOND
@@ -216,7 +220,7 @@ def learn(
 
     rows = drawn.mapInArrow(cut, "lang string, bytes binary, held boolean").orderBy("lang", "bytes", "held").collect()
     if not rows:
-        raise ValueError("there is no text with a language to learn from")
+        return UNTAUGHT
     languages = sorted({r["lang"] for r in rows})
     labels = np.array([languages.index(r["lang"]) for r in rows])
     windows = np.frombuffer(b"".join(bytes(r["bytes"]) for r in rows), np.uint8).reshape(-1, reach)
@@ -229,10 +233,12 @@ class Identifier:
     """Applies a model to the texts of Arrow batches, within one task."""
 
     def __init__(self, model: Model) -> None:
-        self.model, self.tables = model, model.tables()
+        self.model, self.tables = model, model.tables() if model.languages else None
 
     def guess(self, texts: pa.Array) -> list[tuple[str, float]]:
-        """Language and probability of each text; ``und`` and 0 if it is NULL or has no letter."""
+        """Language and probability of each text; ``und`` and 0 if it is NULL or has no letter, or no language is known."""
+        if not self.model.languages:
+            return [(UNKNOWN, 0.0)] * len(texts)
         raw = [t.encode() if t and LETTER.search(t) else b"" for t in texts.to_pylist()]
         known = [t for t in raw if t]
         found = iter(predict(self.model, self.tables, known) if known else ())
@@ -264,7 +270,13 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
 
 
 def keep_recognised(docs: DataFrame, model: Model, least: float = 0.3, text_col: str = "text") -> DataFrame:
-    """Drop the rows whose text is in no language that ``model`` knows, or in one with a probability under ``least``; all columns stay."""
+    """Drop the rows whose text is in no language that ``model`` knows, or in one with a probability under ``least``; all columns stay.
+
+    A text that is NULL or has no letter goes, too. If the model knows no
+    language at all, all others stay.
+    """
+    if not model.languages:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,8 +13,11 @@ as secrets only where they look live.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -47,10 +50,12 @@ def find(text: str) -> list[tuple[int, int, int, int]]:
         found += [(m.start(), 0, m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
-    known = list(found)
+    known = sorted((start, end) for start, _, end, _ in found)
+    starts, reach = [start for start, _ in known], list(accumulate((end for _, end in known), max))
     for m in BARE.finditer(text):
         mixed = re.search("[0-9]", m[0]) and re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0])
-        if mixed and not any(start < m.end() and m.start() < end for start, _, end, _ in known):
+        before = bisect_left(starts, m.end())
+        if mixed and not (before and reach[before - 1] > m.start()):
             found.append((m.start(), 3, m.end(), m[0]))
     return [(start, kind, end, xxhash.xxh64_intdigest(value) - (1 << 63)) for start, kind, end, value in sorted(found)]
 
@@ -115,6 +120,16 @@ def span_report(scanned: DataFrame) -> DataFrame:
     )
 
 
+def without_spans(text: str, starts: Iterable[int], ends: Iterable[int]) -> str:
+    """``text`` with a mark for each span, given by start; overlapping ones share a mark."""
+    pieces, at = [], 0
+    for start, end in zip(starts, ends, strict=True):
+        if start >= at:
+            pieces += [text[at:start], MARK]
+        at = max(at, end)
+    return "".join([*pieces, text[at:]])
+
+
 def redact(docs: DataFrame, scanned: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Replace every secret in ``docs`` with a mark; all other text, all rows and columns stay.
 
@@ -128,19 +143,13 @@ def redact(docs: DataFrame, scanned: DataFrame, id_col: str = "doc_id", text_col
         spans, F.col(id_col).eqNullSafe(F.col("_secret_doc")) & (F.xxhash64(text_col) == F.col("_secret_hash")), "left"
     )
 
-    # Overlapping spans become one mark: a piece of text is kept from where the last span ended to where the next begins.
-    start = F.struct(F.lit("").alias("kept"), F.lit(0).alias("at"))
-    cut = F.aggregate(
-        "_secret_spans", start,
-        lambda so_far, s: F.struct(
-            F.when(s["start"] < so_far["at"], so_far["kept"]).otherwise(
-                F.concat(so_far["kept"], F.substring(F.col(text_col), so_far["at"] + 1, s["start"] - so_far["at"]), F.lit(MARK))
-            ).alias("kept"),
-            F.greatest(so_far["at"], s["end"]).alias("at"),
-        ),
-        lambda done: F.concat(done["kept"], F.substring(F.col(text_col), done["at"] + 1, F.length(text_col))),
-    )
-    clean = joined.withColumn(text_col, F.when(F.col("_secret_spans").isNull(), F.col(text_col)).otherwise(cut))
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([t if t is None else without_spans(t, s, e) for t, s, e in zip(texts, starts, ends, strict=True)], dtype=object)
+
+    # Only texts with a secret are sent to Python.
+    clean_text = cut(F.when(F.col("_secret_spans").isNotNull(), F.col(text_col)), F.col("_secret_spans.start"), F.col("_secret_spans.end"))
+    clean = joined.withColumn(text_col, F.when(F.col("_secret_spans").isNull(), F.col(text_col)).otherwise(clean_text))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.when(F.col("_secret_spans").isNull(), F.col("n_chars")).otherwise(F.length(text_col)))
     return clean.select(docs.columns)

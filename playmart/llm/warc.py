@@ -26,18 +26,24 @@ from playmart.llm.batches import bounded
 #: Headers of the response that hold for what is derived from it, too.
 KEPT = ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address", "WARC-Payload-Digest", "WARC-Identified-Payload-Type")
 HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|$)", re.DOTALL | re.IGNORECASE)
-TAG = re.compile(r"""<(/?[a-zA-Z][a-zA-Z0-9]*|[!?])(?:[^>"']|"[^"]*"|'[^']*')*>""")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
+TAG = re.compile(r"<(/?[a-zA-Z][a-zA-Z0-9]*|[!?])")
+TAG_PART = re.compile(r"""[>"']""")
 #: Elements that don't interrupt a line of text.
 INLINE = set("a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strong sub sup time u var wbr".split())
 FIELDS = "source_id string, record_type string, record_id string, refers_to string, target_uri string, payload_digest string, block_digest string, text string, record binary"
 
 
+def header_fields(head: bytes) -> tuple[str, list[tuple[str, str]]]:
+    """First line and headers, repeated ones included."""
+    first, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")
+    return first, [(k.strip(), v.strip()) for k, _, v in (line.partition(":") for line in lines) if k.strip()]
+
+
 def split_headers(raw: bytes) -> tuple[str, dict[str, str], bytes]:
     """First line, headers (the last of a repeated name) and what follows the blank line."""
     head, _, rest = raw.partition(b"\r\n\r\n")
-    first, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")
-    return first, {k.strip(): v.strip() for k, _, v in (line.partition(":") for line in lines) if k.strip()}, rest
+    first, fields = header_fields(head)
+    return first, dict(fields), rest
 
 
 def digest(block: bytes) -> str:
@@ -86,12 +92,36 @@ def payload(headers: dict[str, str], body: bytes) -> bytes:
     return body
 
 
-def plain_text(page: str) -> str:
-    """The visible text of an HTML page, one block to a line."""
+def tags(page: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and name (with the slash of a closing tag) of each tag, found in one pass over the page.
+
+    A quoted value may hold ``>``; a quote that is never closed is an ordinary
+    character. What is left open at the end of the page is no tag.
+    """
+    at, last = 0, {quote: page.rfind(quote) for quote in "\"'"}
+    while opened := TAG.search(page, at):
+        at = opened.end()
+        while (part := TAG_PART.search(page, at)) and part[0] != ">":
+            at = part.end() if last[part[0]] < part.end() else page.index(part[0], part.end()) + 1
+        if not part:
+            return
+        at = part.end()
+        yield opened.start(), at, opened[1].lower()
+
+
+def plain_text(page: str) -> tuple[str, str | None]:
+    """The visible text of an HTML page, one block to a line, and the page's title."""
     shown = HIDDEN.sub(" ", page)
-    broken = TAG.sub(lambda m: "" if m[1].lstrip("/").lower() in INLINE else "\n", shown)
-    lines = (" ".join(line.split()) for line in html.unescape(broken).split("\n"))
-    return "\n".join(line for line in lines if line)
+    pieces, at, title, titled = [], 0, None, None
+    for start, end, name in tags(shown):
+        pieces += [shown[at:start], "" if name.lstrip("/") in INLINE else "\n"]
+        if name == "title" and titled is None:
+            titled = end
+        elif name == "/title" and titled is not None and title is None:
+            title = " ".join(html.unescape(shown[titled:start]).split())
+        at = end
+    lines = (" ".join(line.split()) for line in html.unescape("".join([*pieces, shown[at:]])).split("\n"))
+    return "\n".join(line for line in lines if line), title
 
 
 def written(kind: str, record_id: str, headers: dict[str, str], content_type: str, block: bytes) -> bytes:
@@ -123,10 +153,11 @@ def derive(record: bytes) -> list[dict]:
             text = content.decode(charset[1] if charset else "utf-8", "replace")
         except LookupError:
             text = content.decode("utf-8", "replace")
-    title = TITLE.search(text) if text and "html" in media else None
-    about = {"http-status": status, **{f"http-header-{k.lower()}": v for k, v in sent.items()}, "payload-bytes": str(len(content))}
-    if title:
-        about["title"] = " ".join(html.unescape(title[1]).split())
+    plain, title = plain_text(text) if text and "html" in media else (text, None)
+    _, all_sent = header_fields(block.partition(b"\r\n\r\n")[0])
+    about = [("http-status", status), *((f"http-header-{k.lower()}", v) for k, v in all_sent), ("payload-bytes", str(len(content)))]
+    if title is not None:
+        about.append(("title", title))
 
     found = []
 
@@ -138,10 +169,9 @@ def derive(record: bytes) -> list[dict]:
             "text": text, "record": written(kind, new_id(kind), headers, content_type, block),
         })
 
-    fields = "".join(f"{k}: {v}\r\n" for k, v in about.items()).encode()
+    fields = "".join(f"{k}: {v}\r\n" for k, v in about).encode()
     add("metadata", "conversion" if text is not None else "", "application/warc-fields", fields, None)
     if text is not None:
-        plain = plain_text(text) if "html" in media else text
         add("conversion", "metadata", "text/plain; charset=utf-8", plain.encode("utf-8", "replace"), plain)
     return found
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import time
 
 import numpy as np
 import pytest
@@ -61,3 +62,18 @@ def test_derived_records_refer_to_their_response(spark):
     assert headers["WARC-Block-Digest"] == warc.digest(text.text.encode()) and headers["WARC-Payload-Digest"] == warc.digest(chunked)
     about = next(r for r in rows if r.record_type == "metadata" and r.source_id == "<urn:uuid:1>")
     assert headers["WARC-Concurrent-To"] == about.record_id and b"title: A & B" in bytes(about.record)
+
+
+@pytest.mark.parametrize("part", ["<b ", "<title ", "<title>", "<b '", "<!-- ", "<a href=\"x' ", "</script", "\"<p'"])
+def test_damaged_pages_take_one_pass(part):
+    page = "<p>start</p>" + part * (1_000_000 // len(part))
+    started = time.monotonic()
+    assert warc.plain_text(page)[0].startswith("start")
+    assert time.monotonic() - started < 10
+
+
+def test_quotes_in_tags_and_repeated_headers():
+    assert warc.plain_text("<p title='a>b'>one</p><i>t</i>wo < 3 <p x=\"1>three") == ("one\ntwo < 3\nthree", None)
+    http = b"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\nContent-Type: text/html\r\n\r\n<title>T</title>"
+    about = bytes(next(r["record"] for r in warc.derive(response(http)) if r["record_type"] == "metadata")).decode()
+    assert "http-header-set-cookie: a=1\r\nhttp-header-set-cookie: b=2\r\n" in about and "title: T\r\n" in about
