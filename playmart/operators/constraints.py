@@ -63,7 +63,8 @@ def _missing_keys(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """
     keys = dim.select(key).where(F.col(key).isNotNull()).distinct()
     counts = fact.where(F.col(key).isNotNull()).groupBy(F.struct(key).alias("packed")).agg(F.count(F.lit(1)).alias("rows"))
-    missing = counts.select(f"packed.{key}", "rows").join(keys, key, "left_anti")
+    # An anti-join would be pushed below the count.
+    missing = counts.select(f"packed.{key}", "rows").join(keys.withColumn("known", F.lit(True)), key, "left").where("known IS NULL")
     return missing.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("failures"))
 
 
