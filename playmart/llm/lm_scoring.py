@@ -1,44 +1,40 @@
 """How likely whole texts are under a small causal self-attention model.
 
-Texts are subword ids. The model predicts a class for each id from the classes
-before it: frequent ids have a class of their own, the others share classes by
-frequency. Within a class an id has its share of the training documents, all of
-which are counted. One attention head looks back over ``CONTEXT`` ids; what it
-gathers from each of them is a distribution over the next class, so the result
-needs no further normalising. These distributions count every pair of ids in all
-training documents; what to attend to is learned in numpy from a sample that
-grows with their number. To score a text, overlapping windows are stacked and run together under a causal
-mask, and each id counts in the one window that sees most of what precedes it.
+Texts are subword ids, and the model is that of :mod:`playmart.llm.attention`.
+It starts from how often each id occurs in all training documents. A bounded
+number of windows then trains it on the driver, after which every task trains it
+further on windows of all its documents; what they learn is averaged over the
+cluster, so no task or driver holds more than its part. To score a text,
+overlapping windows are stacked and run together under a causal mask, and each id
+counts in the one window that sees most of what precedes it.
 
 A plain word-frequency score of the same texts comes along as a baseline.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playmart.llm.attention import CONTEXT, Tree, Weights, build_tree, new_weights, train
+from playmart.llm.attention import score as attention_score
 from playmart.llm.batches import bounded
 from playmart.llm.bpe import Encoder
 from playmart.llm.language import fold, outside_fold
 from playmart.session import reliable_checkpoint, scratch_path
 
-CONTEXT = 16
-#: Ids that each window after a text's first adds.
-STRIDE = 12
-CLASSES = 1024
-DEPTH = 8
-#: Classes in a row that one training row holds, and the most rows from one text.
-SEGMENT, SEGMENTS = 256, 8
+#: Windows that train the model before it is sent out, and how often they are used if there are fewer.
+FIRST_WINDOWS, LEAST_STEPS, MOST_EPOCHS = 100_000, 200_000, 8
+#: One in so many windows of all texts trains the model further.
+LATER_SHARE = 16
 #: The most frequent words, whose counts every task holds; the counts of others come by a join.
 COMMON_WORDS = 200_000
 #: Distinct words that a task counts before it passes them on.
@@ -73,170 +69,41 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-@dataclass
-class Model:
-    """What one attention head has learned, as tables by class.
+def training_windows(docs: DataFrame, end: int, share: float, every_text: bool) -> DataFrame:
+    """``window``: stretches of ``CONTEXT + 1`` ids, about ``share`` of all, and with ``every_text`` at least one of each text.
 
-    The last id ends a text, and its class stands before the first id, too.
+    Before a text, and after it as far as needed, stands ``end``.
     """
 
-    attention: np.ndarray  # (classes, classes): weight of an earlier class for a later one
-    recent: np.ndarray  # (context,): weight by distance
-    values: np.ndarray  # (2, classes, classes): chance of the next class, seen from afar and from right before it
-    class_of: np.ndarray
-    share: np.ndarray  # log10 of each id's share of its class
-
-
-#: The causal mask as a list: every place of a window with each place up to it.
-LATER, EARLIER = np.tril_indices(CONTEXT)
-FIRST_PAIR = np.arange(CONTEXT) * (np.arange(CONTEXT) + 1) // 2
-
-
-def attend(attention: np.ndarray, recent: np.ndarray, values: np.ndarray, seen: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Attention weights of stacked windows, and the same times what each place says of the target; one column per pair."""
-    classes = values.shape[1]
-    weights = attention.reshape(-1).take(seen[:, LATER] * classes + seen[:, EARLIER])
-    weights *= recent[LATER - EARLIER]
-    table = (LATER == EARLIER) * classes * classes
-    return weights, weights * values.reshape(-1).take(seen[:, EARLIER] * classes + target[:, LATER] + table)
-
-
-def chances(model: Model, seen: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """The chance of each target in stacked windows, summed up distance by distance."""
-    classes = model.values.shape[1]
-    total, said = np.zeros(seen.shape, np.float32), np.zeros(seen.shape, np.float32)
-    rows = seen * classes
-    for distance, recent in enumerate(model.recent):
-        earlier = slice(0, CONTEXT - distance)
-        weight = model.attention.reshape(-1).take(rows[:, distance:] + seen[:, earlier])
-        weight *= recent
-        total[:, distance:] += weight
-        weight *= model.values[int(distance == 0)].reshape(-1).take(rows[:, earlier] + target[:, distance:])
-        said[:, distance:] += weight
-    return said / total
-
-
-def count_pairs(classes: np.ndarray) -> np.ndarray:
-    """How often each class stands 2 to ``CONTEXT`` places after each other one, and right after it.
-
-    Between texts, ``CONTEXT`` places hold ``CLASSES``, which is no class.
-    """
-    wide = CLASSES + 1
-    pairs = np.zeros((2, wide * wide), np.int64)
-    for distance in range(1, CONTEXT + 1):
-        pairs[int(distance == 1)] += np.bincount(classes[:-distance] * wide + classes[distance:], minlength=wide * wide)
-    return pairs.reshape(2, wide, wide)[:, :CLASSES, :CLASSES]
-
-
-def count_all_pairs(docs: DataFrame, class_of: np.ndarray) -> np.ndarray:
-    """:func:`count_pairs` over the ``ids`` of all ``docs``; each task sends one sum for each pair it saw."""
-    end = class_of[-1]
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, CLASSES, CLASSES), np.int64)
-        between = np.r_[end, np.full(CONTEXT, CLASSES), end]
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "ids"):
-            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), np.int32)
-            ends = np.cumsum(pc.binary_length(batch.column("ids")).to_numpy() // 4)
-            inner = np.insert(class_of[ids], np.repeat(ends[:-1], len(between)), np.tile(between, len(ends) - 1))
-            total += count_pairs(np.r_[end, inner, end])
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total.ravel()[seen])], names=["pair", "count"])
-
-    # Few tasks for each core, as each may send all pairs.
-    tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
-    found = docs.select("ids").coalesce(tasks).mapInArrow(count, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
-    pairs = np.zeros(2 * CLASSES**2, np.int64)
-    pairs[found["pair"].to_numpy()] = found["count"].to_numpy()
-    return pairs.reshape(2, CLASSES, CLASSES)
-
+            found = []
+            for raw in batch.column("ids").to_pylist():
+                ids = np.frombuffer(raw, np.int32)
+                starts = np.arange(0, len(ids) + 1, CONTEXT)
+                random = np.random.default_rng(zlib.crc32(raw))
+                drawn = random.random(len(starts)) < share
+                if every_text:
+                    drawn[random.integers(len(starts))] = True
+                line = np.concatenate([[end], ids, np.full(CONTEXT, end)]).astype(np.int32)
+                found += [line[start : start + CONTEXT + 1].tobytes() for start in starts[drawn].tolist()]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["window"])
 
-def train(segments: np.ndarray, class_of: np.ndarray, share: np.ndarray, prior: np.ndarray, pairs: np.ndarray | None = None, epochs: int = 2, batch: int = 256, most: int = 40_000, rate: float = 0.02, seed: int = 3) -> Model:
-    """Fit the model to rows of classes.
+    return docs.select("ids").mapInArrow(cut, "window binary")
 
-    The distributions are smoothed ``pairs``, or those of the rows if none are
-    given; what to attend to is learned from up to ``most`` windows with Adam.
-    """
-    random = np.random.default_rng(seed)
-    if pairs is None:
-        pairs = count_pairs(np.pad(segments.astype(np.int64), ((0, 0), (0, CONTEXT)), constant_values=CLASSES).ravel())
-    counts = pairs + 20 * prior
-    values = (counts / counts.sum(axis=2, keepdims=True)).astype(np.float32)
-    windows = np.lib.stride_tricks.sliding_window_view(segments, CONTEXT + 1, axis=1)[:, ::CONTEXT].reshape(-1, CONTEXT + 1).astype(np.int64)
-    windows = windows[random.permutation(len(windows))[:most]]
-    weights = [random.normal(0, 0.1, shape) for shape in ((CLASSES, DEPTH), (CLASSES, DEPTH), (CONTEXT,))]
-    means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    query, key, recent = weights
-    starts = range(0, len(windows), batch)
-    for step, at in enumerate([*starts] * epochs, 1):
-        seen, target = windows[at : at + batch, :-1], windows[at : at + batch, 1:]
-        weight, found = attend(np.exp(query @ key.T), np.exp(recent), values, seen, target)
-        each = lambda x: x / np.repeat(np.add.reduceat(x, FIRST_PAIR, axis=1), np.arange(1, CONTEXT + 1), axis=1)
-        error = (each(weight) - each(found)) / target.size
-        grads = [np.zeros_like(w) for w in weights]
-        np.add.at(grads[0], seen[:, LATER], error[:, :, None] * key[seen[:, EARLIER]])
-        np.add.at(grads[1], seen[:, EARLIER], error[:, :, None] * query[seen[:, LATER]])
-        np.add.at(grads[2], LATER - EARLIER, error.sum(axis=0))
-        for w, grad, mean, square in zip(weights, grads, means, squares, strict=True):
-            mean += 0.1 * (grad - mean)
-            square += 0.01 * (grad * grad - square)
-            w -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return Model(np.exp(query @ key.T).astype(np.float32), np.exp(recent).astype(np.float32), values, class_of, share)
-
-
-def log_probabilities(model: Model, texts: list[np.ndarray]) -> np.ndarray:
-    """The log10 probability of each text's ids and its end."""
-    end = len(model.class_of) - 1
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
-    ids = np.concatenate([x for t in texts for x in (t, [end])]).astype(np.int64)
-    total = np.add.reduceat(model.share[ids], np.cumsum(sizes) - sizes, dtype=np.float64)
-    # Seen before each id: the one before it, and at a text's start the end of the last.
-    classes = np.r_[model.class_of[[end]], model.class_of[ids], np.zeros(CONTEXT, np.int64)]
-    count = 1 + np.maximum(0, -(-(sizes - CONTEXT) // STRIDE))
-    first = np.cumsum(count) - count
-    number = np.arange(count.sum()) - np.repeat(first, count)
-    start = np.repeat(np.cumsum(sizes) - sizes, count) + number * STRIDE
-    left = np.repeat(sizes, count) - number * STRIDE
-    place = np.arange(CONTEXT)
-    found = np.empty(len(start))
-    for at in range(0, len(start), 4096):
-        part = slice(at, at + 4096)
-        window = classes[start[part, None] + np.arange(CONTEXT + 1)]
-        chance = np.log10(chances(model, window[:, :-1], window[:, 1:]))
-        counted = (place < left[part, None]) & ((place >= CONTEXT - STRIDE) | (number[part, None] == 0))
-        found[part] = (chance * counted).sum(axis=1)
-    return total + np.add.reduceat(found, first)
-
-
-def id_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class of each id by its rank, log10 of its share of the class, and each class's share of all.
-
-    Unseen ids count as half an occurrence.
-    """
-    rank = np.empty(len(counts), np.int64)
-    rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
-    single = CLASSES - 9
-    step = np.log(len(counts) / single) / 8
-    shared = single + np.minimum(7, np.log(np.maximum(rank, single) / single) / step).astype(np.int64)
-    class_of = np.where(rank < single, rank, shared)
-    class_of[-1] = CLASSES - 1  # the end of a text
-    weight = counts + 0.5
-    by_class = np.bincount(class_of, weight, CLASSES)
-    return class_of, np.log10(weight / by_class[class_of]).astype(np.float32), by_class / by_class.sum()
 
+def stacked(rows: Iterable) -> np.ndarray:
+    """Collected windows as rows of a matrix, in an order that their number and content alone decide."""
+    return np.frombuffer(b"".join(sorted(bytes(r["window"]) for r in rows)), np.int32).reshape(-1, CONTEXT + 1)
 
-def sample_size(texts: int) -> int:
-    """How many of ``texts`` texts teach what to attend to: all of few, and of many a number that grows with its root."""
-    return max(3000, round(5 * texts**0.5))
 
-
-def learn(docs: DataFrame, counts: DataFrame, ends: int, spec: Broadcast) -> Model:
+def learn(docs: DataFrame, counts: DataFrame, ends: int, spec: Broadcast) -> tuple[Weights, Tree]:
     """Train on the ``ends`` texts of ``docs``.
 
-    Id frequencies follow from ``counts``, the words of all of them, and what
-    comes after what from the ``ids`` of all of them. What to attend to is
-    learned from about :func:`sample_size` texts, drawn by a hash of their id,
-    of which each gives up to ``SEGMENTS`` rows of ``SEGMENT`` classes.
+    How frequent each id is follows from ``counts``, the words of all of them.
+    About ``FIRST_WINDOWS`` windows then train the model on the driver. From
+    there, every task goes on with windows of each of its texts, about one in
+    ``LATER_SHARE`` of all, and the mean of what the tasks learn is the model.
     """
 
     def count_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,23 +120,28 @@ def learn(docs: DataFrame, counts: DataFrame, ends: int, spec: Broadcast) -> Mod
     ids = np.zeros(len(Encoder(spec.value).tokens) + 1)
     for row in by_id:
         ids[row["id"]] = row["count"]
-    ids[-1] = ends
-    class_of, share, prior = id_classes(ids)
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(min(1.0, sample_size(ends) / max(1, ends)) * (1 << 30)))
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = class_of[-1]
-        for batch in bounded(batches, "ids"):
-            found = []
-            for ids in (np.frombuffer(x, np.int32) for x in batch.column("ids").to_pylist()):
-                line = np.r_[end, class_of[ids], np.full(max(1, SEGMENT - len(ids)), end)].astype(np.int16)
-                last = len(line) - SEGMENT - 1
-                starts = {last * i // (SEGMENTS - 1) for i in range(SEGMENTS)} if last > SEGMENT * SEGMENTS else range(0, last + 1, SEGMENT)
-                found += [line[s : s + SEGMENT + 1].tobytes() for s in sorted(starts)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["classes"])
-
-    rows = sorted(bytes(r["classes"]) for r in drawn.select("ids").mapInArrow(cut, "classes binary").collect())
-    return train(np.frombuffer(b"".join(rows), np.int16).reshape(-1, SEGMENT + 1), class_of, share, prior, count_all_pairs(docs, class_of), most=40 * sample_size(ends) // 3)
+    end = len(ids) - 1
+    ids[end] = ends
+    tree, odds = build_tree(ids)
+    weights = new_weights(odds)
+    share = min(1.0, FIRST_WINDOWS * CONTEXT / max(1.0, ids.sum()))
+    first = stacked(training_windows(docs, end, share, every_text=False).toLocalIterator())
+    if len(first):
+        weights = train(weights, tree, first, epochs=min(MOST_EPOCHS, -(-LEAST_STEPS // len(first))))
+    sent = docs.sparkSession.sparkContext.broadcast((weights, tree))
+
+    def go_on(rows: Iterable) -> Iterator[tuple[int, list[np.ndarray]]]:
+        windows = stacked(rows)
+        if len(windows):
+            yield len(windows), [len(windows) * x.astype(np.float64) for x in train(*sent.value, windows, rate=0.002)]
+
+    def add(a: tuple, b: tuple) -> tuple:
+        return a[0] + b[0], [x + y for x, y in zip(a[1], b[1], strict=True)]
+
+    later = training_windows(docs, end, 1 / LATER_SHARE, every_text=True)
+    learned = later.rdd.mapPartitions(go_on)
+    total, sums = learned.treeReduce(add) if ends else (1, weights)
+    return Weights(*((x / total).astype(np.float32) for x in sums)), tree
 
 
 def score(docs: DataFrame, tokenizer: str, folds: int = 5, held: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -317,7 +189,7 @@ def score(docs: DataFrame, tokenizer: str, folds: int = 5, held: int = 1, id_col
             known = [[*map(weights.get, line)] for line in words]
             rare = [[w for w, weight in zip(line, found, strict=True) if weight is None] for line, found in zip(words, known, strict=True)]
             held = [sum(filter(None, found)) for found in known]
-            scores = log_probabilities(model, [np.frombuffer(x, np.int32) for x in batch.column("ids").to_pylist()])
+            scores = attention_score(*model, [np.frombuffer(x, np.int32) for x in batch.column("ids").to_pylist()])
             size = np.fromiter(map(len, words), np.int64)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(size + 1), pa.array(size - np.fromiter(map(len, rare), np.int64)),
