@@ -52,7 +52,8 @@ def byte_characters() -> list[str]:
 class Encoder:
     """Encodes words and decodes ids with one vocabulary."""
 
-    def __init__(self, spec: str) -> None:
+    def __init__(self, spec: str, cached_words: int = CACHED_WORDS) -> None:
+        self.cached_words = cached_words
         settings = json.loads(spec)
         model = settings["model"]
         ids, suffix = model["vocab"], model["end_of_word_suffix"]
@@ -183,7 +184,7 @@ class Encoder:
         # Each character is lower-cased by itself, so a final sigma becomes no other letter.
         plain = unicodedata.normalize("NFC", "\n".join(words)).replace("Σ", "σ").lower()
         pieces = self.piece_at.findall(plain)
-        if len(self.merged_pieces) > CACHED_WORDS:
+        if len(self.merged_pieces) > self.cached_words:
             self.merged_pieces = {"\n": END}
         self.merge(set(pieces) - self.merged_pieces.keys())
         ids = b"".join(map(self.merged_pieces.__getitem__, pieces)).split(END)
@@ -210,9 +211,9 @@ class Encoder:
         for word in special:
             self.learn_special(word)
         found = [np.frombuffer(b"".join(map(self.cache.__getitem__, w)), np.int32) for w in words]
-        if self.missed > 20 * CACHED_WORDS:  # the texts may have changed since the cache was filled
+        if self.missed > 20 * self.cached_words:  # the texts may have changed since the cache was filled
             self.cache, self.missed = {}, 0
-        elif len(self.cache) > CACHED_WORDS:
+        elif len(self.cache) > self.cached_words:
             for word in missing:
                 self.cache.pop(word, None)
         return found

@@ -37,8 +37,10 @@ FIRST_WINDOWS, LEAST_STEPS, MOST_EPOCHS = 100_000, 200_000, 8
 LATER_SHARE = 16
 #: The most frequent words, whose counts every task holds; the counts of others come by a join.
 COMMON_WORDS = 200_000
+#: Words whose ids a task keeps; the model and the counts need room beside them.
+CACHED_WORDS = 200_000
 #: Distinct words that a task counts before it passes them on.
-HELD_WORDS = 400_000
+HELD_WORDS = 150_000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -107,7 +109,7 @@ def learn(docs: DataFrame, counts: DataFrame, ends: int, spec: Broadcast) -> tup
     """
 
     def count_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(spec.value)
+        encoder = Encoder(spec.value, CACHED_WORDS)
         total = np.zeros(len(encoder.tokens))
         for batch in batches:
             ids = encoder.encode_words([[w] for w in batch.column("word").to_pylist()])
@@ -133,7 +135,7 @@ def learn(docs: DataFrame, counts: DataFrame, ends: int, spec: Broadcast) -> tup
     def go_on(rows: Iterable) -> Iterator[tuple[int, list[np.ndarray]]]:
         windows = stacked(rows)
         if len(windows):
-            yield len(windows), [len(windows) * x.astype(np.float64) for x in train(*sent.value, windows, rate=0.002)]
+            yield len(windows), [np.float32(len(windows)) * x for x in train(*sent.value, windows, rate=0.002)]
 
     def add(a: tuple, b: tuple) -> tuple:
         return a[0] + b[0], [x + y for x, y in zip(a[1], b[1], strict=True)]
@@ -160,7 +162,7 @@ def score(docs: DataFrame, tokenizer: str, folds: int = 5, held: int = 1, id_col
     with_ids = T.StructType([*named.schema.fields, T.StructField("ids", T.BinaryType())])
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(spec.value)
+        encoder = Encoder(spec.value, CACHED_WORDS)
         for batch in bounded(batches, "text"):
             ids = encoder.encode_words(map(words_of, batch.column("text").to_pylist()))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([np.asarray(x, np.int32).tobytes() for x in ids], pa.binary())], names=with_ids.names)
