@@ -11,7 +11,9 @@ depth: equal suffixes have equal anchors, and about 80 neighbouring suffixes
 share one and travel as one row. Suffixes whose anchor occurs once are done.
 So are those whose whole surroundings occur again as they are, as in copied
 documents. The others meet the suffixes of the same anchor in one task, one of
-each kind of surroundings, and are sorted there digit by digit.
+each kind of surroundings, and are sorted there digit by digit. An anchor with
+more than ``GROUP`` kinds, such as a phrase that most texts use, is too much for
+one task: the later digits of its suffixes are counted by the whole cluster.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from playmart.llm.batches import bounded, whole_groups
 from playmart.session import scratch_path
 
 DIGIT = 40
+#: The most kinds of surroundings of one anchor that are sorted in one task.
+GROUP = 5_000
 #: Suffixes of one text that are looked at together.
 PIECE = 1 << 20
 PLACE = np.uint64((1 << 24) - 1)
@@ -99,13 +103,13 @@ def cut_surroundings(texts: DataFrame, depth: int) -> DataFrame:
             for key, text, spots in zip(batch.column("text_key").to_pylist(), batch.column("text").to_pylist(), batch.column("spots").to_pylist(), strict=True):
                 for s in spots:
                     start, many = s["spot"] >> 8, s["spot"] & 255
-                    rows.append((s["anchor"], key, start, many, s["copies"], text[start : start + many + depth - 1]))
+                    rows.append((s["anchor"], key, start, many, s["copies"], s["crowded"], text[start : start + many + depth - 1]))
             if rows:
-                kinds = [pa.int64()] * 5 + [pa.binary()]
+                kinds = [pa.int64()] * 5 + [pa.bool_(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
-    names = ["anchor", "text_key", "start", "many", "copies", "bytes"]
-    return texts.mapInArrow(cut, "anchor long, text_key long, start long, many long, copies long, bytes binary")
+    names = ["anchor", "text_key", "start", "many", "copies", "crowded", "bytes"]
+    return texts.mapInArrow(cut, "anchor long, text_key long, start long, many long, copies long, crowded boolean, bytes binary")
 
 
 def equal_suffixes(rows: pa.BinaryArray, many: np.ndarray, group: np.ndarray, depth: int, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
@@ -159,6 +163,73 @@ def sort_suffixes(surroundings: DataFrame, depth: int) -> DataFrame:
     return ordered.mapInArrow(sort, "text_key long, start long, end long")
 
 
+def row_totals(rows: list[bytes], hasher: Hasher) -> np.ndarray:
+    """The running totals of each row, as a matrix."""
+    width = max(map(len, rows))
+    return hasher.totals(np.frombuffer(b"".join(b.ljust(width, b"\0") for b in rows), np.uint8).reshape(-1, width))
+
+
+def next_digits(anchor: np.ndarray, many: np.ndarray, rows: list[bytes], depth: int, hasher: Hasher) -> tuple[np.ndarray, ...]:
+    """Cut runs of suffixes by the distance to their anchor: row, first and last suffix and digit of each part.
+
+    A part holds up to ``DIGIT`` distances. Its digit is the hash of all bytes
+    that suffixes at these distances have in common, the anchor among them.
+    """
+    total = row_totals(rows, hasher)
+    place = np.arange(total.shape[1] - DIGIT)
+    here = hasher.between(total[:, :-DIGIT], total[:, DIGIT:], place) == anchor[:, None]
+    at = (here & (place >= many[:, None] - 1)).argmax(axis=1)
+    parts = []
+    for near in range(0, depth - DIGIT + 1, DIGIT):
+        far = min(near + DIGIT - 1, depth - DIGIT)
+        first, last = np.maximum(at - far, 0), np.minimum(at - near, many - 1)
+        row = np.flatnonzero(first <= last)
+        low, high = at[row] - near, at[row] - far + depth
+        parts.append((row, first[row], last[row], hasher.between(total[row, low], total[row, high], low)))
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
+def count_suffixes(surroundings: DataFrame, depth: int) -> DataFrame:
+    """What :func:`sort_suffixes` returns, one suffix a row, by groupings that no task has to hold.
+
+    The second digit leaves parts of runs that agree with others in all but the
+    last few bytes of ``depth``; only these are taken apart into suffixes, for
+    the third.
+    """
+
+    def second(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher(2 * depth + 256)
+        for batch in bounded(batches, "bytes", 1 << 20):
+            rows, column = batch.column("bytes").to_pylist(), lambda name, b=batch: b.column(name).to_numpy()
+            row, first, last, digit = next_digits(column("anchor").view(np.uint64), column("many"), rows, depth, hasher)
+            cut = [rows[r][a : b + depth] for r, a, b in zip(row.tolist(), first.tolist(), last.tolist(), strict=True)]
+            numbers = [column("anchor")[row], digit.view(np.int64), column("text_key")[row], column("start")[row] + first, column("copies")[row]]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, numbers), pa.array(cut, pa.binary())], names=[*names, "bytes"])
+
+    def third(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher(2 * depth + 256)
+        for batch in bounded(batches, "bytes", 1 << 20):
+            rows = batch.column("bytes").to_pylist()
+            total = row_totals(rows, hasher)
+            many = np.fromiter(map(len, rows), np.int64) - depth + 1
+            row = np.repeat(np.arange(len(rows)), many)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)
+            digit = hasher.between(total[row, place], total[row, place + depth], place)
+            column = lambda name, b=batch, r=row: b.column(name).to_numpy()[r]
+            numbers = [column("anchor"), digit.view(np.int64), column("text_key"), column("start") + place, column("copies")]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, numbers)], names=names)
+
+    def shared(rows: DataFrame) -> DataFrame:
+        again = rows.groupBy("anchor", "digit").agg(F.count("*").alias("rows")).where("rows > 1")
+        return rows.join(again, ["anchor", "digit"], "left_semi")
+
+    names = ["anchor", "digit", "text_key", "start", "copies"]
+    fields = ", ".join(f"{name} long" for name in names)
+    parts = shared(surroundings.mapInArrow(second, f"{fields}, bytes binary"))
+    found = shared(parts.mapInArrow(third, fields)).where("copies = 1")
+    return found.select("text_key", "start", (F.col("start") + depth).alias("end"))
+
+
 def without_repeats(docs: DataFrame, depth: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove each byte covered by a stretch of ``depth`` bytes that also starts anywhere else.
 
@@ -189,10 +260,11 @@ def without_repeats(docs: DataFrame, depth: int = 200, id_col: str = "doc_id", t
     start = F.shiftright("spot", 8)
     whole = copied.select("text_key", start.alias("start"), (start + F.col("spot").bitwiseAND(255) + depth - 1).alias("end"))
 
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    open_ = kinds.join(several, "anchor", "left_semi").select("first.text_key", F.struct("anchor", "first.spot", "copies").alias("spot"))
+    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor", (F.col("kinds") > GROUP).alias("crowded"))
+    open_ = kinds.join(several, "anchor").select("first.text_key", F.struct("anchor", "first.spot", "copies", "crowded").alias("spot"))
     wanted = open_.groupBy("text_key").agg(F.collect_list("spot").alias("spots"))
-    partly = sort_suffixes(cut_surroundings(texts.join(wanted, "text_key"), depth), depth)
+    around = stored(cut_surroundings(texts.join(wanted, "text_key"), depth), "open")
+    partly = sort_suffixes(around.where("not crowded"), depth).union(count_suffixes(around.where("crowded"), depth))
 
     removed = whole.union(partly).groupBy("text_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
     fields = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
