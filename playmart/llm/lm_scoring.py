@@ -13,6 +13,7 @@ A plain word-frequency score of the same texts comes along as a baseline.
 
 from __future__ import annotations
 
+import functools
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -43,6 +44,12 @@ CACHED_WORDS = 200_000
 HELD_WORDS = 150_000
 
 
+@functools.lru_cache(maxsize=1)
+def task_encoder(spec: str) -> Encoder:
+    """The encoder that all tasks of one Python worker share, with the words it has met so far."""
+    return Encoder(spec, CACHED_WORDS)
+
+
 def words_of(text: str | None) -> list[str]:
     """Words between ASCII white space, with A-Z in lower case."""
     lower = (text or "").encode().lower()
@@ -71,32 +78,39 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def training_windows(docs: DataFrame, end: int, share: float, every_text: bool) -> DataFrame:
-    """``window``: stretches of ``CONTEXT + 1`` ids, about ``share`` of all, and with ``every_text`` at least one of each text.
+def cut_windows(batches: Iterable[pa.RecordBatch], end: int, share: float, every_text: bool) -> Iterator[list[bytes]]:
+    """Stretches of ``CONTEXT + 1`` ids, about ``share`` of all, and with ``every_text`` at least one of each text.
 
     Before a text, and after it as far as needed, stands ``end``.
     """
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "ids"):
-            found = []
-            for raw in batch.column("ids").to_pylist():
-                ids = np.frombuffer(raw, np.int32)
-                starts = np.arange(0, len(ids) + 1, CONTEXT)
-                random = np.random.default_rng(zlib.crc32(raw))
-                drawn = random.random(len(starts)) < share
-                if every_text:
-                    drawn[random.integers(len(starts))] = True
+    for batch in bounded(batches, "ids"):
+        found = []
+        for raw in batch.column("ids").to_pylist():
+            ids = np.frombuffer(raw, np.int32)
+            starts = np.arange(0, len(ids) + 1, CONTEXT)
+            random = np.random.default_rng(zlib.crc32(raw))
+            drawn = random.random(len(starts)) < share
+            if every_text:
+                drawn[random.integers(len(starts))] = True
+            if drawn.any():
                 line = np.concatenate([[end], ids, np.full(CONTEXT, end)]).astype(np.int32)
                 found += [line[start : start + CONTEXT + 1].tobytes() for start in starts[drawn].tolist()]
+        yield found
+
+
+def training_windows(docs: DataFrame, end: int, share: float, every_text: bool) -> DataFrame:
+    """``window``: what :func:`cut_windows` finds in the ``ids`` of ``docs``."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in cut_windows(batches, end, share, every_text):
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["window"])
 
     return docs.select("ids").mapInArrow(cut, "window binary")
 
 
-def stacked(rows: Iterable) -> np.ndarray:
-    """Collected windows as rows of a matrix, in an order that their number and content alone decide."""
-    return np.frombuffer(b"".join(sorted(bytes(r["window"]) for r in rows)), np.int32).reshape(-1, CONTEXT + 1)
+def stacked(windows: Iterable[bytes]) -> np.ndarray:
+    """Windows as rows of a matrix, in an order that their number and content alone decide."""
+    return np.frombuffer(b"".join(sorted(windows)), np.int32).reshape(-1, CONTEXT + 1)
 
 
 def learn(docs: DataFrame, counts: DataFrame, ends: int, spec: Broadcast) -> tuple[Weights, Tree]:
@@ -109,7 +123,7 @@ def learn(docs: DataFrame, counts: DataFrame, ends: int, spec: Broadcast) -> tup
     """
 
     def count_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(spec.value, CACHED_WORDS)
+        encoder = task_encoder(spec.value)
         total = np.zeros(len(encoder.tokens))
         for batch in batches:
             ids = encoder.encode_words([[w] for w in batch.column("word").to_pylist()])
@@ -127,23 +141,28 @@ def learn(docs: DataFrame, counts: DataFrame, ends: int, spec: Broadcast) -> tup
     tree, odds = build_tree(ids)
     weights = new_weights(odds)
     share = min(1.0, FIRST_WINDOWS * CONTEXT / max(1.0, ids.sum()))
-    first = stacked(training_windows(docs, end, share, every_text=False).toLocalIterator())
+    first = stacked(bytes(r["window"]) for r in training_windows(docs, end, share, every_text=False).toLocalIterator())
     if len(first):
         weights = train(weights, tree, first, epochs=min(MOST_EPOCHS, -(-LEAST_STEPS // len(first))))
+    if not ends:
+        return weights, tree
     sent = docs.sparkSession.sparkContext.broadcast((weights, tree))
 
-    def go_on(rows: Iterable) -> Iterator[tuple[int, list[np.ndarray]]]:
-        windows = stacked(rows)
+    def go_on(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = stacked(w for found in cut_windows(batches, end, 1 / LATER_SHARE, every_text=True) for w in found)
         if len(windows):
-            yield len(windows), [np.float32(len(windows)) * x for x in train(*sent.value, windows, rate=0.002)]
+            learned = np.concatenate([x.ravel() for x in train(*sent.value, windows, rate=0.002)])
+            yield pa.RecordBatch.from_arrays([pa.array([len(windows)]), pa.array([learned.tobytes()], pa.binary())], names=["windows", "weights"])
 
     def add(a: tuple, b: tuple) -> tuple:
-        return a[0] + b[0], [x + y for x, y in zip(a[1], b[1], strict=True)]
+        return a[0] + b[0], a[1] + b[1]
 
-    later = training_windows(docs, end, 1 / LATER_SHARE, every_text=True)
-    learned = later.rdd.mapPartitions(go_on)
-    total, sums = learned.treeReduce(add) if ends else (1, weights)
-    return Weights(*((x / total).astype(np.float32) for x in sums)), tree
+    # Stored first, so that no task trains in one Python process while it adds up in another.
+    docs.select("ids").mapInArrow(go_on, "windows long, weights binary").write.parquet(path := scratch_path(docs.sparkSession, "learned"))
+    learned = docs.sparkSession.read.schema("windows long, weights binary").parquet(path).rdd
+    total, sums = learned.map(lambda r: (r["windows"], r["windows"] * np.frombuffer(r["weights"], np.float32).astype(float))).treeReduce(add)
+    parts = np.split((sums / total).astype(np.float32), np.cumsum([x.size for x in weights])[:-1])
+    return Weights(*(x.reshape(old.shape) for x, old in zip(parts, weights, strict=True))), tree
 
 
 def score(docs: DataFrame, tokenizer: str, folds: int = 5, held: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -162,7 +181,7 @@ def score(docs: DataFrame, tokenizer: str, folds: int = 5, held: int = 1, id_col
     with_ids = T.StructType([*named.schema.fields, T.StructField("ids", T.BinaryType())])
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(spec.value, CACHED_WORDS)
+        encoder = task_encoder(spec.value)
         for batch in bounded(batches, "text"):
             ids = encoder.encode_words(map(words_of, batch.column("text").to_pylist()))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([np.asarray(x, np.int32).tobytes() for x in ids], pa.binary())], names=with_ids.names)
