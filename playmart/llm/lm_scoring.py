@@ -13,14 +13,12 @@ A plain word-frequency score of the same texts comes along as a baseline.
 
 from __future__ import annotations
 
-import functools
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,18 +36,12 @@ FIRST_WINDOWS, LEAST_STEPS, MOST_EPOCHS = 100_000, 200_000, 8
 LATER_SHARE = 16
 #: The most frequent words, whose counts every task holds; the counts of others come by a join.
 COMMON_WORDS = 200_000
-#: Words whose ids a task keeps; the model and the counts need room beside them.
-CACHED_WORDS = 200_000
+#: Words whose ids a task keeps, and bytes of text that it looks at together; the model and the counts need room beside them.
+CACHED_WORDS, TEXT_BYTES = 200_000, 1 << 20
 #: Distinct words that a task counts before it passes them on.
 HELD_WORDS = 150_000
 
 
-@functools.lru_cache(maxsize=1)
-def task_encoder(spec: str) -> Encoder:
-    """The encoder that all tasks of one Python worker share, with the words it has met so far."""
-    return Encoder(spec, CACHED_WORDS)
-
-
 def words_of(text: str | None) -> list[str]:
     """Words between ASCII white space, with A-Z in lower case."""
     lower = (text or "").encode().lower()
@@ -67,7 +59,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
         def sent() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.binary()).cast(pa.string()), pa.array(held.values(), pa.int64())], names=["word", "count"])
 
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "text", TEXT_BYTES):
             for text in batch.column("text").to_pylist():
                 held.update((text or "").encode().lower().split())
             if len(held) > HELD_WORDS:
@@ -83,7 +75,7 @@ def cut_windows(batches: Iterable[pa.RecordBatch], end: int, share: float, every
 
     Before a text, and after it as far as needed, stands ``end``.
     """
-    for batch in bounded(batches, "ids"):
+    for batch in bounded(batches, "ids", TEXT_BYTES):
         found = []
         for raw in batch.column("ids").to_pylist():
             ids = np.frombuffer(raw, np.int32)
@@ -113,30 +105,26 @@ def stacked(windows: Iterable[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(sorted(windows)), np.int32).reshape(-1, CONTEXT + 1)
 
 
-def learn(docs: DataFrame, counts: DataFrame, ends: int, spec: Broadcast) -> tuple[Weights, Tree]:
-    """Train on the ``ends`` texts of ``docs``.
+def learn(docs: DataFrame, ends: int, end: int) -> tuple[Weights, Tree]:
+    """Train on the ``ids`` of the ``ends`` texts of ``docs``; all ids lie below ``end``, which closes a text.
 
-    How frequent each id is follows from ``counts``, the words of all of them.
-    About ``FIRST_WINDOWS`` windows then train the model on the driver. From
-    there, every task goes on with windows of each of its texts, about one in
-    ``LATER_SHARE`` of all, and the mean of what the tasks learn is the model.
+    The model starts from how frequent each id is in all of them. About
+    ``FIRST_WINDOWS`` windows then train it on the driver. From there, every task
+    goes on with windows of each of its texts, about one in ``LATER_SHARE`` of
+    all, and the mean of what the tasks learn is the model.
     """
 
     def count_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = task_encoder(spec.value)
-        total = np.zeros(len(encoder.tokens))
-        for batch in batches:
-            ids = encoder.encode_words([[w] for w in batch.column("word").to_pylist()])
-            if ids:
-                total += np.bincount(np.concatenate(ids), np.repeat(batch.column("count").to_numpy(), [*map(len, ids)]), len(total))
+        total = np.zeros(end, np.int64)
+        for batch in bounded(batches, "ids", TEXT_BYTES):
+            total += np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), np.int32), minlength=end)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["id", "count"])
 
-    by_id = counts.mapInArrow(count_ids, "id long, count double").groupBy("id").agg(F.sum("count").alias("count")).collect()
-    ids = np.zeros(len(Encoder(spec.value).tokens) + 1)
+    by_id = docs.select("ids").mapInArrow(count_ids, "id long, count long").groupBy("id").agg(F.sum("count").alias("count")).collect()
+    ids = np.zeros(end + 1)
     for row in by_id:
         ids[row["id"]] = row["count"]
-    end = len(ids) - 1
     ids[end] = ends
     tree, odds = build_tree(ids)
     weights = new_weights(odds)
@@ -181,8 +169,8 @@ def score(docs: DataFrame, tokenizer: str, folds: int = 5, held: int = 1, id_col
     with_ids = T.StructType([*named.schema.fields, T.StructField("ids", T.BinaryType())])
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = task_encoder(spec.value)
-        for batch in bounded(batches, "text"):
+        encoder = Encoder(spec.value, CACHED_WORDS)
+        for batch in bounded(batches, "text", TEXT_BYTES):
             ids = encoder.encode_words(map(words_of, batch.column("text").to_pylist()))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([np.asarray(x, np.int32).tobytes() for x in ids], pa.binary())], names=with_ids.names)
 
@@ -194,7 +182,7 @@ def score(docs: DataFrame, tokenizer: str, folds: int = 5, held: int = 1, id_col
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     tokens, kinds = total + ends, distinct + (ends > 0)
     common = {r["word"]: r["count"] for r in counts.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).toLocalIterator()}
-    sent = docs.sparkSession.sparkContext.broadcast((learn(training, counts, ends, spec), common))
+    sent = docs.sparkSession.sparkContext.broadcast((learn(training, ends, len(Encoder(spec.value).tokens)), common))
     end_weight = float(np.log10(ends + 0.5))
 
     schema = T.StructType([
@@ -205,7 +193,7 @@ def score(docs: DataFrame, tokenizer: str, folds: int = 5, held: int = 1, id_col
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, frequent = sent.value
         weights = dict(zip(frequent, np.log10(np.fromiter(frequent.values(), float) + 0.5).tolist(), strict=True))
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "text", TEXT_BYTES):
             words = [words_of(t) for t in batch.column("text").to_pylist()]
             known = [[*map(weights.get, line)] for line in words]
             rare = [[w for w, weight in zip(line, found, strict=True) if weight is None] for line, found in zip(words, known, strict=True)]
