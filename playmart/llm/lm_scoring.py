@@ -163,7 +163,7 @@ def score(docs: DataFrame, tokenizer: str, folds: int = 5, held: int = 1, id_col
     NULL text is empty. If no document is left to learn from, nothing is known
     and the scores rest on unseen words and untrained weights.
     """
-    named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
     with open(tokenizer, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
     with_ids = T.StructType([*named.schema.fields, T.StructField("ids", T.BinaryType())])
@@ -181,37 +181,42 @@ def score(docs: DataFrame, tokenizer: str, folds: int = 5, held: int = 1, id_col
     ends = training.count()
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     tokens, kinds = total + ends, distinct + (ends > 0)
-    common = {r["word"]: r["count"] for r in counts.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).toLocalIterator()}
-    sent = docs.sparkSession.sparkContext.broadcast((learn(training, ends, len(Encoder(spec.value).tokens)), common))
+    frequent = counts.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).select("word", F.log10(F.col("count") + 0.5).alias("weight"))
+    common = docs.sparkSession.sparkContext.broadcast({r["word"]: r["weight"] for r in frequent.toLocalIterator()})
+    model = docs.sparkSession.sparkContext.broadcast(learn(training, ends, len(Encoder(spec.value).tokens)))
     end_weight = float(np.log10(ends + 0.5))
 
     schema = T.StructType([
-        named.schema["doc_id"], T.StructField("n_tokens", T.LongType()), T.StructField("common", T.LongType()),
-        T.StructField("weight", T.DoubleType()), T.StructField("score", T.DoubleType()), T.StructField("rare", T.ArrayType(T.StringType())),
+        named.schema["row"], named.schema["doc_id"], T.StructField("n_tokens", T.LongType()), T.StructField("common", T.LongType()),
+        T.StructField("weight", T.DoubleType()), T.StructField("rare", T.ArrayType(T.StringType())),
     ])
 
-    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, frequent = sent.value
-        weights = dict(zip(frequent, np.log10(np.fromiter(frequent.values(), float) + 0.5).tolist(), strict=True))
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = common.value
         for batch in bounded(batches, "text", TEXT_BYTES):
             words = [words_of(t) for t in batch.column("text").to_pylist()]
             known = [[*map(weights.get, line)] for line in words]
             rare = [[w for w, weight in zip(line, found, strict=True) if weight is None] for line, found in zip(words, known, strict=True)]
-            held = [sum(filter(None, found)) for found in known]
-            scores = attention_score(*model, [np.frombuffer(x, np.int32) for x in batch.column("ids").to_pylist()])
             size = np.fromiter(map(len, words), np.int64)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(size + 1), pa.array(size - np.fromiter(map(len, rare), np.int64)),
-                pa.array(held, pa.float64()), pa.array(scores), pa.array(rare, pa.list_(pa.string())),
+                batch.column("row"), batch.column("doc_id"), pa.array(size + 1), pa.array(size - np.fromiter(map(len, rare), np.int64)),
+                pa.array([sum(filter(None, found)) for found in known], pa.float64()), pa.array(rare, pa.list_(pa.string())),
             ], names=schema.names)
 
-    scored = reliable_checkpoint(named.mapInArrow(apply, schema).withColumn("row", F.monotonically_increasing_id()))
+    def attend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "ids", TEXT_BYTES):
+            scores = attention_score(*model.value, [np.frombuffer(x, np.int32) for x in batch.column("ids").to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(scores)], names=["row", "score"])
+
+    # Words and ids are read in passes of their own, as both at once take twice the memory.
+    scores = named.select("row", "ids").mapInArrow(attend, "row long, score double")
+    scored = reliable_checkpoint(named.select("row", "doc_id", "text").mapInArrow(weigh, schema))
     each = scored.select("row", F.explode("rare").alias("word"))
     rare = each.join(counts, "word", "left").groupBy("row").agg(
         F.count("count").alias("rare_known"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.5)).alias("rare_weight")
     )
     all_weights: Column = F.col("weight") + F.coalesce("rare_weight", F.lit(0.0)) + end_weight
-    return scored.join(rare, "row", "left").select(
+    return scored.join(scores, "row").join(rare, "row", "left").select(
         "doc_id", F.coalesce(fold("doc_id", folds) == held, F.lit(False)).alias("held_out"), "n_tokens",
         (F.col("common") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
