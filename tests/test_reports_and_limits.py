@@ -30,6 +30,17 @@ def test_ranks_that_have_not_settled_are_an_error(spark):
     assert abs(sum(r.rank for r in graph.pagerank(edges).collect()) - 1) < 1e-9
 
 
+def test_ranks_over_many_blocks_solve_the_equation(spark, monkeypatch):
+    monkeypatch.setattr(graph, "BLOCK_EDGES", 3)
+    links = [("a", "b", 1.0), ("b", "c", 2.0), ("b", "a", 1.0), ("c", "stuck", 1.0), ("d", "a", 1.0), ("a", "a", 3.0), ("e", "b", 1.0)]
+    rank = {r.node: r.rank for r in graph.pagerank(spark.createDataFrame(links, "src string, dst string, weight double")).collect()}
+    out = {v: sum(w for s, _, w in links if s == v) for v in rank}
+    stuck = sum(rank[v] for v in rank if not out[v])
+    for v in rank:
+        flow = sum(rank[s] * w / out[s] for s, d, w in links if d == v)
+        assert rank[v] == pytest.approx(0.15 / 6 + 0.85 * (flow + stuck / 6), abs=1e-11)
+
+
 def test_a_user_who_played_nearly_all_songs_gets_the_others(spark):
     # Made-up plays: user 1 has played all but ten of 150 songs, user 2 only three.
     plays = [(1, f"S{i:03}") for i in range(140)] + [(2, "S000"), (2, "S001"), (2, "S149")] + [(3, f"S{i:03}") for i in range(130, 150)]
