@@ -8,11 +8,15 @@
   and distinct listeners, each an exact streaming count after its own
   de-duplication. No watermark is set, so no late row is ever dropped; the
   state holds the windows and the keys seen.
-- ``trending``: counts per sliding one-hour window (every 15 minutes) and
-  (artist, song); the top three per window are read from the result table.
+- ``trending``: counts per quarter hour and (artist, song). The sliding
+  one-hour windows (every 15 minutes) and their top three are summed from four
+  quarters when the result table is read, so the state holds each count once.
 - ``sessions``: per-user session windows with a 30-minute inactivity gap;
   late events merge sessions exactly as a batch run over everything would.
 
+Events are told apart by a digest of their columns, so that neither the state
+nor the rows sent to it hold the columns that a job does not use.
+
 Aggregations run in ``complete`` mode into a ``foreachBatch`` sink that
 replaces the result table on every trigger, so a replayed trigger rewrites
 the same rows.
@@ -48,9 +52,16 @@ def _event_time(df: DataFrame) -> DataFrame:
     return df.withColumn("event_time", timeparts.millis_timestamp(F.col("ts")))
 
 
+def _once(stream: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of every event, once however often it was delivered."""
+    values = [F.col(c) + F.lit(0.0) if kind == "double" else F.col(c) for c, kind in stream.select(EVENT_COLUMNS).dtypes]  # -0.0 is 0.0
+    event = F.unhex(F.sha2(F.to_json(F.struct(*[v.alias(c) for v, c in zip(values, EVENT_COLUMNS)])), 256))
+    return stream.select(event.alias("_event"), *columns).dropDuplicates(["_event"]).drop("_event")
+
+
 def dedup(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Append every event once to the Parquet folder ``sink``."""
-    once = stream.dropDuplicates(EVENT_COLUMNS)
+    once = _once(stream, *stream.columns)
     return (once.writeStream.format("parquet").option("path", sink)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -75,7 +86,7 @@ def plays_per_minute(stream: DataFrame, out: str, checkpoint: str) -> list[Strea
     """Start the two counting queries; their results land under ``out``."""
     plays = _plays(stream).withColumn(
         "window_start", timeparts.millis_timestamp(F.col("ts") - F.pmod(F.col("ts"), F.lit(60_000))))
-    counted = plays.dropDuplicates(EVENT_COLUMNS).groupBy("window_start").agg(F.count(F.lit(1)).alias("plays"))
+    counted = _once(plays, "window_start").groupBy("window_start").agg(F.count(F.lit(1)).alias("plays"))
     listeners = plays.where(F.col("userId") != "").dropDuplicates(["window_start", "userId"]).groupBy(
         "window_start").agg(F.count(F.lit(1)).alias("listeners"))
     return [
@@ -96,35 +107,32 @@ WINDOWS_PER_PLAY = 4  # one-hour windows starting every quarter hour
 
 
 def trending(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Start the sliding-window song counts: one-hour windows every 15 minutes.
-
-    The four windows holding a play start at its quarter hour and the three
-    before it, computed in epoch milliseconds so no time zone can shift them.
-    """
-    plays = _plays(stream).where(F.col("artist").isNotNull() & F.col("song").isNotNull())
-    quarter = F.col("ts") - F.pmod(F.col("ts"), F.lit(QUARTER_MS))
-    starts = F.transform(F.sequence(F.lit(0), F.lit(WINDOWS_PER_PLAY - 1)),
-                         lambda k: quarter - k.cast("long") * F.lit(QUARTER_MS))
-    counts = plays.dropDuplicates(EVENT_COLUMNS).select(
-        "artist", "song", F.explode(starts).alias("_start")
-    ).groupBy("_start", "artist", "song").agg(F.count(F.lit(1)).alias("plays")).select(
-        timeparts.millis_timestamp(F.col("_start")).alias("window_start"), "artist", "song", "plays")
+    """Start the song counts per quarter hour, in epoch milliseconds so no time zone can shift them."""
+    plays = _plays(stream).where(F.col("artist").isNotNull() & F.col("song").isNotNull()).withColumn(
+        "quarter", F.col("ts") - F.pmod(F.col("ts"), F.lit(QUARTER_MS)))
+    counts = _once(plays, "quarter", "artist", "song").groupBy("quarter", "artist", "song").agg(F.count(F.lit(1)).alias("plays"))
     return _complete(counts, out, checkpoint)
 
 
 def trending_result(spark: SparkSession, out: str, k: int = 3) -> DataFrame:
-    """Top ``k`` (artist, song) per window by plays, ties by artist then song."""
-    counts = spark.read.parquet(out)
-    order = Window.partitionBy("window_start").orderBy(F.desc("plays"), "artist", "song")
+    """Top ``k`` (artist, song) per one-hour window by plays, ties by artist then song.
+
+    The four windows that hold a quarter start with it and with the three before it.
+    """
+    starts = F.transform(F.sequence(F.lit(0), F.lit(WINDOWS_PER_PLAY - 1)),
+                         lambda n: F.col("quarter") - n.cast("long") * F.lit(QUARTER_MS))
+    counts = spark.read.parquet(out).select(F.explode(starts).alias("_start"), "artist", "song", "plays").groupBy(
+        "_start", "artist", "song").agg(F.sum("plays").alias("plays"))
+    order = Window.partitionBy("_start").orderBy(F.desc("plays"), "artist", "song")
     return counts.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k).select(
-        "window_start", "rank", "artist", "song", "plays")
+        timeparts.millis_timestamp(F.col("_start")).alias("window_start"), "rank", "artist", "song", "plays")
 
 
 def sessions(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Start per-user sessionisation with a 30-minute inactivity gap."""
     users = _event_time(stream.withColumn("user_id", ty.user_id(F.col("userId"))).where(
         F.col("user_id").isNotNull()))
-    per = users.dropDuplicates(EVENT_COLUMNS).groupBy(
+    per = _once(users, "user_id", "event_time", "ts", "page").groupBy(
         "user_id", F.session_window("event_time", SESSION_GAP).alias("s")
     ).agg(
         F.min("ts").alias("_lo"), F.max("ts").alias("_hi"), F.count(F.lit(1)).alias("events"),
