@@ -2,8 +2,8 @@
 
 Texts are subword ids, and the model is that of :mod:`playmart.llm.attention`.
 It starts from how often each id occurs in all training documents. A bounded
-number of windows then trains it on the driver, after which every task trains it
-further on windows of all its documents; what they learn is averaged over the
+number of windows then gives it a first shape on the driver, from which every task
+trains it on all windows of its documents; what they learn is averaged over the
 cluster, so no task or driver holds more than its part. To score a text,
 overlapping windows are stacked and run together under a causal mask, and each id
 counts in the one window that sees most of what precedes it.
@@ -32,8 +32,6 @@ from playmart.session import reliable_checkpoint, scratch_path
 
 #: Windows that train the model before it is sent out, and how often they are used if there are fewer.
 FIRST_WINDOWS, LEAST_STEPS, MOST_EPOCHS = 100_000, 200_000, 8
-#: One in so many windows of all texts trains the model further.
-LATER_SHARE = 16
 #: The most frequent words, whose counts every task holds; the counts of others come by a join.
 COMMON_WORDS = 200_000
 #: Words whose ids a task keeps, and bytes of text that it looks at together; the model and the counts need room beside them.
@@ -105,13 +103,23 @@ def stacked(windows: Iterable[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(sorted(windows)), np.int32).reshape(-1, CONTEXT + 1)
 
 
+def train_on_all(weights: Weights, tree: Tree, batches: Iterable[pa.RecordBatch], end: int) -> tuple[int, Weights]:
+    """Train on every window of the ``ids`` in ``batches``, a stretch of text at a time; how many there were, and the weights."""
+    seen = 0
+    for found in cut_windows(batches, end, 1.0, every_text=False):
+        if found:
+            weights = train(weights, tree, stacked(found), rate=0.002)
+            seen += len(found)
+    return seen, weights
+
+
 def learn(docs: DataFrame, ends: int, end: int) -> tuple[Weights, Tree]:
     """Train on the ``ids`` of the ``ends`` texts of ``docs``; all ids lie below ``end``, which closes a text.
 
     The model starts from how frequent each id is in all of them. About
     ``FIRST_WINDOWS`` windows then train it on the driver. From there, every task
-    goes on with windows of each of its texts, about one in ``LATER_SHARE`` of
-    all, and the mean of what the tasks learn is the model.
+    goes on with all windows of its texts, and the mean of what the tasks learn,
+    by their number of windows, is the model.
     """
 
     def count_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,10 +145,10 @@ def learn(docs: DataFrame, ends: int, end: int) -> tuple[Weights, Tree]:
     sent = docs.sparkSession.sparkContext.broadcast((weights, tree))
 
     def go_on(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = stacked(w for found in cut_windows(batches, end, 1 / LATER_SHARE, every_text=True) for w in found)
-        if len(windows):
-            learned = np.concatenate([x.ravel() for x in train(*sent.value, windows, rate=0.002)])
-            yield pa.RecordBatch.from_arrays([pa.array([len(windows)]), pa.array([learned.tobytes()], pa.binary())], names=["windows", "weights"])
+        seen, weights = train_on_all(*sent.value, batches, end)
+        if seen:
+            learned = np.concatenate([x.ravel() for x in weights])
+            yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([learned.tobytes()], pa.binary())], names=["windows", "weights"])
 
     def add(a: tuple, b: tuple) -> tuple:
         return a[0] + b[0], a[1] + b[1]

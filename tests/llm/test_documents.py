@@ -9,6 +9,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -323,3 +324,10 @@ def test_a_text_of_many_secrets_is_scanned_and_cleaned_in_one_pass(spark):
 
 def test_spans_that_overlap_share_a_mark():
     assert secret_scan.without_spans("abcdefgh", [1, 2, 5], [4, 3, 6]) == f"a{secret_scan.MARK}e{secret_scan.MARK}gh"
+
+
+def test_every_window_of_every_text_trains_the_model():
+    weights, tree, text = small_model()
+    line = pa.record_batch({"ids": pa.array([text(50 * attention.CONTEXT).astype(np.int32).tobytes(), b""], pa.binary())})
+    seen, learned = lm_scoring.train_on_all(weights, tree, [line, line], 39)
+    assert seen == 2 * (51 + 1) and not np.array_equal(learned.branch, weights.branch)
