@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every text into token ids."""
-    return bpe.encode_documents(docs, bpe.vocabulary_path(), decode=False)
+    """Turn every text into token ids, and these back into the text that a model sees."""
+    return bpe.encode_documents(docs, bpe.vocabulary_path())
 
 
 STAGES = [
@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``; returns ``doc_id`` and ``token_ids`` of what is left."""
+    """Apply all stages to the documents in ``sf_dir``; returns ``doc_id``, ``token_ids`` and ``decoded`` of what is left."""
     docs = read_table(spark, sf_dir, "documents")
     folder = scratch_path(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):

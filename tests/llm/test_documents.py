@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from playmart.llm import attention, bpe, language, lm_scoring, mixing, quality, repeated_text, secret_scan, simhash
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component_id string, fingerprint string, row long"
@@ -51,6 +52,11 @@ def test_bpe_equals_the_library_and_decodes(spark, texts):
     assert (digest[1].n_tokens, digest[1].ids_sha256) == (0, hashlib.sha256(b"").hexdigest())
 
 
+def test_the_pipeline_decodes_what_it_encodes(spark):
+    row = corpus_pipeline.encode_texts(spark, documents(spark, ["Two words"]), "").first()
+    assert row.token_ids and row.decoded.replace("</w>", "").replace(" ", "") == "twowords"
+
+
 def components(values, near):
     group = list(range(len(values)))
     for _ in values:
