@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fixtures import GOLDEN_CATALOG, GOLDEN_LOG, catalog_frame, log_frame, log_row
@@ -70,3 +72,20 @@ def test_recommendations_skip_played_songs(spark, sf001):
     played = models.play_counts(fact).select("user_id", "song_id")
     assert recs.join(played, ["user_id", "song_id"]).count() == 0
     assert recs.groupBy("user_id").count().where("count > 5").count() == 0
+
+
+def test_blocks_give_the_best_unplayed_songs(spark, monkeypatch):
+    """Over several blocks of users and songs, scores equal those of all pairs; factors and plays are made up."""
+    monkeypatch.setattr(models, "USER_BLOCK", 7)
+    monkeypatch.setattr(models, "SONG_BLOCK", 40)
+    random = np.random.default_rng(5)
+    factors = [random.normal(size=(n, 4)).astype(np.float32) for n in (20, 150)]
+    users, songs = [spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(f)], "id int, features array<float>") for f in factors]
+    played = {(u, int(s)) for u in range(20) for s in random.integers(0, 150, 3 + 10 * u)}
+    got = models.best_unplayed(users, songs, spark.createDataFrame(list(played), "user_id int, song_index int"), k=5).collect()
+    scores = factors[0] @ factors[1].T
+    for u in range(20):
+        mine = sorted((-r.score, r.song_index) for r in got if r.user_id == u)[:5]
+        want = sorted((-float(scores[u, s]), s) for s in range(150) if (u, s) not in played)[:5]
+        assert [s for _, s in mine] == [s for _, s in want]
+        assert [x for x, _ in mine] == pytest.approx([x for x, _ in want], rel=1e-5)
