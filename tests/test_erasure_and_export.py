@@ -121,3 +121,20 @@ def test_a_hot_song_is_written_by_several_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     files = wh.table("songs_staging").groupBy(F.input_file_name()).count().count()
     assert wh.table("songs_staging").count() == 400 and 1 < files <= 8
+
+
+def test_an_erasure_filters_tables_where_their_rows_lie(spark, filled, monkeypatch):
+    append, plans = filled.append, {}
+
+    def look(name, rows, overwrite=False):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        append(name, rows, overwrite)
+
+    monkeypatch.setattr(filled, "append", look)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        filled.erase_users(spark.createDataFrame([(1,)], "user_id int"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for name in ("events_staging", "songplays"):
+        assert "BroadcastHashJoin" in plans[name] and "Exchange hashpartitioning" not in plans[name]
