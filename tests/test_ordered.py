@@ -57,3 +57,11 @@ def test_neighbours_cross_partitions_without_a_join_of_rows(spark):
     assert got == {i: (i - 1 if i else None, i + 1 if i < 499 else None) for i in range(500)}
     plan = both._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and f"[{ordered.POSITION}" not in "".join(x for x in plan.split("\n") if "Join" in x)
+
+
+def test_repeated_rows_are_numbered_once_and_moved_once(spark):
+    rows = spark.createDataFrame([("b", 2), ("a", None), ("b", 2), (None, 1), ("a", None), ("b", 1)], "x string, y int").repartition(3)
+    got = with_dense_ids(rows, "id", ["x", "y"], start=5, once=True)
+    assert sorted(map(tuple, got.collect())) == [(5, None, 1), (6, "a", None), (7, "b", 1), (8, "b", 2)]
+    once = rows.repartitionByRange("x", "y").distinct()._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in once
