@@ -138,3 +138,19 @@ def test_an_erasure_filters_tables_where_their_rows_lie(spark, filled, monkeypat
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     for name in ("events_staging", "songplays"):
         assert "BroadcastHashJoin" in plans[name] and "Exchange hashpartitioning" not in plans[name]
+
+
+@pytest.mark.parametrize(("months", "files"), [(1, {10}), (13, set(range(1, 9)))])
+def test_few_months_are_written_by_all_tasks_and_many_in_few_files(spark, tmp_path, months, files):
+    day = F.date_add(F.lit("2020-01-15").cast("date"), (F.col("id") % months * 30).cast("int"))
+    fact = spark.range(0, 130 * 10, 1, 10).select(F.col("id").alias("songplay_id"), day.cast("timestamp_ntz").alias("start_time"))
+    # Spark joins small partitions, which would hide how the rows are spread.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        back = export_fact_by_month(fact, str(tmp_path / "export"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found = back.select("year", "month", F.col("_metadata.file_path").alias("file")).distinct()
+    written = found.groupBy("year", "month").agg(F.count("file").alias("files")).collect()
+    assert back.count() == 1300 and len(written) == months
+    assert {r.files for r in written} <= files
