@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions import timeparts, typing as ty
+from playmart.functions.text import row_digest
 from playmart.operators.activity import with_date
 from playmart.operators.star import plays
 from playmart.sources.json_load import parse_record
@@ -86,11 +87,13 @@ def late_events_report(events: DataFrame) -> DataFrame:
 
 
 def duplicate_events_report(events: DataFrame) -> DataFrame:
-    """Per date: all rows, distinct rows over every column, and the difference."""
-    dated = with_date(events)
-    total = dated.groupBy("date").agg(_count().alias("rows"))
-    distinct = dated.distinct().groupBy("date").agg(_count().alias("distinct_rows"))
-    return total.join(distinct, "date").withColumn("duplicate_rows", F.col("rows") - F.col("distinct_rows"))
+    """Per date: all rows, distinct rows over every column, and the difference.
+
+    Copies are counted by a digest of the row, so that no task holds whole rows.
+    """
+    copies = with_date(events).groupBy("date", row_digest(events).alias("_row")).agg(_count().alias("rows"))
+    totals = copies.groupBy("date").agg(F.sum("rows").alias("rows"), _count().alias("distinct_rows"))
+    return totals.withColumn("duplicate_rows", F.col("rows") - F.col("distinct_rows"))
 
 
 def dedup_events(events: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from playmart.operators import graph, models
+from playmart.operators import graph, models, quality
 from playmart.plans import reports
 
 
@@ -55,3 +55,13 @@ def test_previews_go_on_after_a_table_that_cannot_be_read(spark):
     rows = reports.readable_previews(spark, ["absent", "failing", "good"], open_table, order_by={"good": ["i"]}).collect()
     assert [(r.table_name, r.row_no) for r in rows] == [("absent", None), ("failing", None), ("good", 1), ("good", 2)]
     assert "absent" in rows[0].error and "broken file" in rows[1].error and rows[2].error is None
+
+
+def test_copies_are_counted_without_moving_whole_rows(spark):
+    # Made-up rows: the second repeats the first, as -0.0 is 0.0; the others differ in NULL, blank text or where a value ends.
+    rows = [("a", "b", 0.0), ("a", "b", -0.0), ("ab", "", 0.0), ("ab", None, 0.0), (None, "ab", 0.0), ("a", "b", None)]
+    events = spark.createDataFrame([(*r, 0) for r in rows], "userAgent string, location string, length double, ts long")
+    report = quality.duplicate_events_report(events)
+    assert [tuple(r)[1:] for r in report.collect()] == [(6, 5, 1)]
+    moved = [line for line in report._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("userAgent" in line for line in moved)
