@@ -332,8 +332,8 @@ def weekly_retention_cohorts(events: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- levels
 def _level_scan(events: DataFrame) -> DataFrame:
     """Users' events in (user, ts, level) order with the previous event's user and level."""
-    rows = user_events(events_once(events)).select("user_id", "ts", "level")
-    numbered = ordered.number_rows(rows, ["user_id", "ts", "level"])
+    rows = user_events(events).select("user_id", "ts", "level")
+    numbered = ordered.number_rows(rows, ["user_id", "ts", "level"], once=True)
     return ordered.with_previous(numbered, ["user_id", "level"])
 
 

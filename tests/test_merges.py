@@ -9,7 +9,7 @@ import pytest
 from fixtures import log_frame, log_row
 from helpers import rows_of
 from playmart.jobs.warehouse import new_merged_table
-from playmart.operators import activity, deliveries, staging, star
+from playmart.operators import activity, deliveries, ordered, staging, star
 
 # Made-up events: user 1 upgrades, returns and upgrades again; user 2 stays; user 3 comes late.
 EVENTS = [
@@ -93,3 +93,16 @@ def test_late_matches_and_timely_ones_make_the_whole_fact(spark):
     rows = deliveries.dated_songplay_rows(events, records)
     assert rows_of(rows.select(*star.FACT_COLUMNS)) == rows_of(star.songplay_rows(events, records))
     assert rows_of(rows.select("song_id", "known_on")) == [("S1", nov[0]), ("S1", nov[0]), ("S2", nov[2]), ("S2", nov[2])]
+
+
+def test_level_periods_move_only_what_they_need(spark, monkeypatch):
+    number_rows, plans = ordered.number_rows, []
+
+    def look(df, *rest, **named):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return number_rows(df, *rest, **named)
+
+    monkeypatch.setattr(ordered, "number_rows", look)
+    events = log_frame(spark, EVENTS)
+    assert rows_of(activity.level_periods(events.union(events))) == rows_of(activity.level_periods(events))
+    assert not any("Exchange" in plan for plan in plans[::2])
