@@ -64,3 +64,17 @@ def test_a_replayed_batch_gives_the_same_rows_and_ids(spark):
     before = rows_of(star_tables.stored(spark, database, "songplays"))
     writer.facts(second.repartition(3), 1)
     assert rows_of(star_tables.stored(spark, database, "songplays")) == before and len(before) == rows.count()
+
+
+def test_waiting_plays_and_songs_are_stored_and_not_held_by_executors(spark, tmp_path):
+    log, files, database = str(tmp_path / "log"), str(tmp_path / "files"), unique_name("star_waiting")
+    events = log_frame(spark, GOLDEN_LOG)
+    events = events.select(*[events[c] if c in events.columns else None for c in ev.EVENT_COLUMNS])
+    counts = []
+    for _ in range(2):  # the second time, every event and file comes again
+        events.write.mode("append").parquet(log)
+        catalog_files(spark, GOLDEN_CATALOG, "a").write.mode("append").parquet(files)
+        ev.await_all(star_tables.start(ev.read_landing(spark, log), star_tables.read_catalog_landing(spark, files), database, str(tmp_path / "state")))
+        counts.append(star_tables.stored(spark, database, "songplays").count())
+    assert counts[0] == counts[1] > 0
+    assert not list((tmp_path / "state").glob("*/state/*/*"))
